@@ -181,3 +181,58 @@ def cluster_radius_approx(assigned: DataFrame, purity: DataFrame, rel_rank_error
     radii = exact_r.unionByName(approx_r)
     return info.join(radii, "cluster").select(F.col("cluster").cast("int"), F.col("n").cast("bigint"),
                                               "purity", "radius")
+
+
+def silhouette(points: DataFrame, k_clusters: int, point: str = "embedding", cluster: str = "cluster",
+               key: str = "key", block_rows: int = 4096) -> DataFrame:
+    """Mean silhouette of a clustering with Euclidean distances; one row (points, silhouette).
+
+    For a point, a is the mean distance to the other points of its cluster and
+    b the smallest mean distance to another cluster's points; a point alone in
+    its cluster scores 0. The n^2 distances are computed block against block:
+    points are hashed into blocks of about ``block_rows``, each (block a,
+    block b) group holds just those two blocks and emits, per point of a, its
+    distance sums to each cluster's points in b. No task holds more than two
+    blocks and no pair of points becomes a row.
+    """
+    import numpy as np
+    import pandas as pd
+
+    n = points.count()
+    n_blocks = max(1, math.ceil(n / block_rows))
+    p = points.select(F.col(key).alias("_k"), F.col(cluster).cast("int").alias("_c"), F.col(point).alias("_p"),
+                      F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int").alias("_blk"))
+    every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    left = p.select("_k", "_c", "_p", F.col("_blk").alias("a"), every.alias("b"))
+    right = p.select(F.col("_c").alias("_rc"), F.col("_p").alias("_rp"), every.alias("a"), F.col("_blk").alias("b"))
+    kk = int(k_clusters)
+
+    def sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
+        if len(lpdf) == 0 or len(rpdf) == 0:
+            return pd.DataFrame({"_k": pd.Series([], dtype=str), "_c": pd.Series([], dtype="int32"),
+                                 "_s": pd.Series([], dtype=object)})
+        x = np.stack(lpdf["_p"].to_numpy()).astype(float)
+        y = np.stack(rpdf["_rp"].to_numpy()).astype(float)
+        d = np.sqrt(np.maximum(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2), 0.0))
+        onehot = np.zeros((len(rpdf), kk))
+        onehot[np.arange(len(rpdf)), rpdf["_rc"].to_numpy()] = 1.0
+        s = d @ onehot
+        return pd.DataFrame({"_k": lpdf["_k"].to_numpy(), "_c": lpdf["_c"].to_numpy().astype("int32"),
+                             "_s": list(s)})
+
+    part = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
+        sums, "_k string, _c int, _s array<double>")
+    tot = part.groupBy("_k", "_c").agg(*[F.sum(F.get("_s", c)).alias(f"s{c}") for c in range(kk)])
+    sizes = {r["_c"]: r["n"] for r in p.groupBy("_c").agg(F.count(F.lit(1)).alias("n")).collect()}
+    own_n = F.lit(0)
+    a_expr = F.lit(None).cast("double")
+    for c, m in sizes.items():
+        own_n = F.when(F.col("_c") == c, F.lit(m)).otherwise(own_n)
+        a_expr = F.when(F.col("_c") == c, F.col(f"s{c}") / F.lit(max(m - 1, 1))).otherwise(a_expr)
+    others = [F.when(F.col("_c") != c, F.col(f"s{c}") / F.lit(m)) for c, m in sizes.items()]
+    b_expr = F.least(*others) if len(others) > 1 else (others[0] if others else F.lit(None).cast("double"))
+    with_ab = tot.select(own_n.alias("_n"), a_expr.alias("_a"), b_expr.alias("_b"))
+    s_expr = F.when((F.col("_n") <= 1) | F.col("_b").isNull(), F.lit(0.0)).otherwise(
+        F.try_divide(F.col("_b") - F.col("_a"), F.greatest(F.col("_a"), F.col("_b"))))
+    scored = with_ab.select(F.coalesce(s_expr, F.lit(0.0)).alias("s"))
+    return scored.agg(F.count(F.lit(1)).alias("points"), F.avg("s").alias("silhouette"))

@@ -64,7 +64,7 @@ def audit_snapshot(spark: SparkSession, base_dir: str, schedule: Schedule = DEFA
     modes = ses.category_modes(t.session_categorical.where(ts_on_days("date", day, day)))
     path = scratch_path(spark, "audit_snapshot")
     modes.write.mode("overwrite").partitionBy("day").parquet(path)
-    back = spark.read.parquet(path)
+    back = spark.read.schema(modes.schema).parquet(path)
     return back.select("key", "sessionid", F.col("day").cast("date"), *[f"cat_feat{i}" for i in range(1, 28)])
 
 
@@ -190,7 +190,7 @@ SELECT (SELECT COUNT(*) FROM session_numeric WHERE CAST(date AS DATE) = DATE '20
 
 UNSEEN_VALUE_SHARE_SQL = f"""WITH {_VALUE_STATS_BODY},
 modes AS ({_modes_sql("AND CAST(date AS DATE) = DATE '2025-10-30'")}),
-u AS ({" UNION ALL ".join(f"SELECT 'cat_feat{i}' AS variable, cat_feat{i} AS value FROM modes" for i in range(1, 6))})
+uv AS ({" UNION ALL ".join(f"SELECT 'cat_feat{i}' AS variable, cat_feat{i} AS value FROM modes" for i in range(1, 6))})
 SELECT sc.variable, COUNT(u.value) AS keys,
        COUNT(u.value) FILTER (WHERE NOT EXISTS (SELECT 1 FROM rt WHERE rt.variable = u.variable
                                                AND NOT rt.is_unseen AND rt.value = u.value)) AS fallback_keys,
@@ -198,5 +198,5 @@ SELECT sc.variable, COUNT(u.value) AS keys,
          COUNT(u.value) FILTER (WHERE NOT EXISTS (SELECT 1 FROM rt WHERE rt.variable = u.variable
                                                  AND NOT rt.is_unseen AND rt.value = u.value)) / COUNT(u.value)
        END AS share
-FROM sc LEFT JOIN u ON u.variable = sc.variable WHERE sc.kept GROUP BY sc.variable
+FROM sc LEFT JOIN uv AS u ON u.variable = sc.variable WHERE sc.kept GROUP BY sc.variable
 """
