@@ -152,10 +152,27 @@ def feed_quality(df: DataFrame, feed: str) -> DataFrame:
                         ["rows", "null_sessionid", "null_date", "sentinel", "repeats", "late", "bad_vector"]])
 
 
-def daily_population_approx(signups: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Rows, approximate distinct sessions and customers per sign-up day (HyperLogLog++)."""
+def daily_population_approx(signups: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Rows, and approximate distinct sessions and customers, per sign-up day.
+
+    Distinct counts come from HyperLogLog++ sketches (partial aggregates, so
+    no id is shuffled). A sketch's relative error is largest for tiny counts,
+    where one collision is already several percent, so days whose estimate is
+    below ``exact_below`` are recounted exactly; that second pass reads only
+    those days and is bounded by them.
+    """
     rows = signups.where(F.col("date").isNotNull()).withColumn("day", day_of("date"))
-    return rows.groupBy("day").agg(
+    approx = rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("sessionid", rsd).alias("sessions"),
         F.approx_count_distinct("customerid", rsd).alias("customers"))
+    small = [r.day for r in approx.where((F.col("sessions") < exact_below) | (F.col("customers") < exact_below))
+             .select("day").collect()]
+    if not small:
+        return approx
+    exact = rows.where(F.col("day").isin(small)).groupBy("day").agg(
+        F.count_distinct("sessionid").alias("_s"), F.count_distinct("customerid").alias("_c"))
+    out = approx.join(exact, "day", "left")
+    return out.select("day", F.col("rows").cast("bigint"),
+                      F.coalesce("_s", "sessions").cast("bigint").alias("sessions"),
+                      F.coalesce("_c", "customers").cast("bigint").alias("customers"))
