@@ -68,6 +68,17 @@ def vector_from_tokens(tokens: Column, dim: int) -> Column:
     return F.when(F.size(tokens) > dim, F.lit(None).cast("array<double>")).otherwise(F.array(*elems))
 
 
+def with_vector(df, source: str, out: str, dim: int):
+    """Add ``out`` = the parsed vector of column ``source``, splitting each string once.
+
+    The split is a projection of its own: inlined into ``dim`` element
+    lookups it would be recomputed for every element, since the optimizer
+    does not collapse a non-trivial expression into many uses.
+    """
+    return (df.withColumn("_tok", vector_tokens(source))
+              .withColumn(out, vector_from_tokens(F.col("_tok"), dim)).drop("_tok"))
+
+
 def hash_fraction(seed, key: Column) -> Column:
     """A repeatable number in [0, 1) from a seed and a key.
 
@@ -80,7 +91,8 @@ def hash_fraction(seed, key: Column) -> Column:
 
 def euclidean(point: Column, center: list[float]) -> Column:
     """Euclidean distance from an array column to a fixed centre."""
-    terms = [F.pow(F.get(point, i) - F.lit(float(c)), 2) for i, c in enumerate(center)]
+    diffs = [F.get(point, i) - F.lit(float(c)) for i, c in enumerate(center)]
+    terms = [d * d for d in diffs]
     total = terms[0]
     for t in terms[1:]:
         total = total + t

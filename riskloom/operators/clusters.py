@@ -51,7 +51,7 @@ def fit_kmeans(points: DataFrame, k: int = 20, seed: int = 42, point: str = "emb
             raise ValueError("no points to cluster")
         dim = len(first["_p"])
         distinct = pts.distinct().limit(k + 1).count()
-        km = KMeans(k=max(1, min(k, distinct)), seed=seed, maxIter=50, tol=0.0, featuresCol="v")
+        km = KMeans(k=max(1, min(k, distinct)), seed=seed, maxIter=20, tol=0.0, featuresCol="v")
         model = km.fit(pts.select(array_to_vector("_p").alias("v")))
         centers = sorted({tuple(float(x) for x in c) for c in model.clusterCenters()})
         centers = [list(c) for c in centers]

@@ -108,9 +108,9 @@ def split_keys(df: DataFrame, seed: int = 111, test_share: float = 0.25) -> Data
 def minmax_params(train: DataFrame, spec: list[tuple[int, str, str]], features: str = "features") -> DataFrame:
     """Per-feature minimum and maximum of imputed training vectors (one pass, one row, then unpivoted)."""
     n = len(spec)
-    filled = train.select(impute(features).alias("_f"))
-    one = filled.agg(*[F.min(F.get("_f", i)).alias(f"mn{i}") for i in range(n)],
-                     *[F.max(F.get("_f", i)).alias(f"mx{i}") for i in range(n)])
+    elems = [F.coalesce(F.get(features, i), F.lit(MISSING)) for i in range(n)]
+    one = train.agg(*[F.min(e).alias(f"mn{i}") for i, e in enumerate(elems)],
+                    *[F.max(e).alias(f"mx{i}") for i, e in enumerate(elems)])
     rows = F.array(*[F.struct(F.lit(p).cast("int").alias("position"), F.lit(name).alias("name"),
                               F.col(f"mn{p}").cast("double").alias("min"), F.col(f"mx{p}").cast("double").alias("max"))
                      for p, name, _ in sorted(spec)])
@@ -118,10 +118,15 @@ def minmax_params(train: DataFrame, spec: list[tuple[int, str, str]], features:
 
 
 def scale_expr(features: F.Column | str, mins: list[float], maxs: list[float]) -> F.Column:
-    """Min-max scale an imputed vector with fixed bounds, no clipping; a flat feature maps to x - min."""
-    col = impute(features)
+    """Min-max scale an imputed vector with fixed bounds, no clipping; a flat feature maps to x - min.
+
+    Written element by element with literal bounds, so it compiles into the
+    projection's generated code.
+    """
+    col = F.col(features) if isinstance(features, str) else features
     out = []
     for i, (lo, hi) in enumerate(zip(mins, maxs)):
         span = (hi - lo) if hi != lo else 1.0
-        out.append((F.get(col, i) - F.lit(float(lo))) / F.lit(float(span)))
+        x = F.coalesce(F.get(col, i), F.lit(MISSING))
+        out.append((x - F.lit(float(lo))) / F.lit(float(span)))
     return F.array(*out)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import (
-    day_of, key_of, nan_to_null, ts_on_days, vector_from_tokens, vector_tokens,
+    day_of, key_of, nan_to_null, ts_on_days, vector_from_tokens, vector_tokens, with_vector,
 )
 from riskloom.sources.tables import (
     CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, SENTINEL_SESSION, VECTOR_COLUMN, VECTOR_DIM,
@@ -57,10 +57,8 @@ def numeric_means(numeric: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     nothing to the vector means. Aggregates are partial (map-side) sums and
     counts, so a hot session id does not concentrate rows in one task.
     """
-    rows = with_day(numeric).select(
-        *GROUP, *[nan_to_null(c).alias(c) for c in NUMERIC_COLUMNS],
-        vector_tokens(VECTOR_COLUMN).alias("_tok"))
-    rows = rows.select(*GROUP, *NUMERIC_COLUMNS, vector_from_tokens(F.col("_tok"), dim).alias("_v"))
+    rows = with_vector(with_day(numeric), VECTOR_COLUMN, "_v", dim).select(
+        *GROUP, *[nan_to_null(c).alias(c) for c in NUMERIC_COLUMNS], "_v")
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += [F.avg(c).alias(c) for c in NUMERIC_COLUMNS]
     aggs += [F.avg(F.get("_v", i)).alias(f"_m{i}") for i in range(dim)]

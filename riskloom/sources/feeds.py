@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.functions import day_of, key_of, nan_to_null, vector_from_tokens, vector_tokens
+from riskloom.functions import day_of, key_of, nan_to_null, vector_tokens, with_vector
 from riskloom.sources.tables import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, VECTOR_COLUMN, VECTOR_DIM
 
 NUMERIC_CLEAN = ["sessionid", "date", "day", "key", "export_date", *NUMERIC_COLUMNS, "vec"]
@@ -34,10 +34,9 @@ def split_numeric(raw: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFrame, Dat
     """(clean, quarantine) of numeric feed rows."""
     tagged = raw.withColumn("reason", numeric_reason(dim))
     bad = tagged.where(F.col("reason").isNotNull())
-    good = tagged.where(F.col("reason").isNull()).select(
+    good = with_vector(tagged.where(F.col("reason").isNull()), VECTOR_COLUMN, "vec", dim).select(
         "sessionid", "date", day_of("date").alias("day"), key_of("sessionid", day_of("date")).alias("key"),
-        "export_date", *[nan_to_null(c).alias(c) for c in NUMERIC_COLUMNS],
-        vector_from_tokens(vector_tokens(VECTOR_COLUMN), dim).alias("vec"))
+        "export_date", *[nan_to_null(c).alias(c) for c in NUMERIC_COLUMNS], "vec")
     return good, bad
 
 

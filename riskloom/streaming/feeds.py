@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions import day_of, key_of, nan_to_null, vector_from_tokens, vector_tokens
+from riskloom.functions import day_of, key_of, nan_to_null, with_vector
 from riskloom.sources import feeds
 from riskloom.sources.tables import NUMERIC_COLUMNS, SCHEMAS, VECTOR_COLUMN, VECTOR_DIM
 
@@ -51,9 +51,9 @@ def start_ingest(stream: DataFrame, out_dir: str, checkpoint_dir: str, available
 
 def partial_sums(rows: DataFrame, dim: int = VECTOR_DIM) -> DataFrame:
     """Per session-day of one micro-batch: row count, and sums and counts of every mean."""
-    r = rows.where(F.col("sessionid").isNotNull() & F.col("date").isNotNull()).select(
-        "sessionid", day_of("date").alias("day"), *[nan_to_null(c).alias(c) for c in NUMERIC_COLUMNS],
-        vector_from_tokens(vector_tokens(VECTOR_COLUMN), dim).alias("_v"))
+    valid = rows.where(F.col("sessionid").isNotNull() & F.col("date").isNotNull())
+    r = with_vector(valid, VECTOR_COLUMN, "_v", dim).select(
+        "sessionid", day_of("date").alias("day"), *[nan_to_null(c).alias(c) for c in NUMERIC_COLUMNS], "_v")
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     aggs += [F.sum(c).alias(f"s_{c}") for c in NUMERIC_COLUMNS] + [F.count(c).alias(f"c_{c}") for c in NUMERIC_COLUMNS]
     aggs += [F.array(*[F.sum(F.get("_v", i)) for i in range(dim)]).alias("s_vec"),
