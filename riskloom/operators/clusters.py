@@ -117,15 +117,30 @@ def select_risky(assigned: DataFrame, risky_clusters: list[int], guardrail: floa
 def with_global_index(df: DataFrame, order: list, name: str = "_idx") -> DataFrame:
     """Rows sorted by ``order`` with their 0-based position in that order.
 
-    A range-partitioned sort followed by ``zipWithIndex``, which counts each
-    partition once and offsets the next: positions are exact and no single
-    task sees more than its own partition.
+    A range-partitioned sort tags each row with its partition and its offset
+    inside the partition; the sorted rows are written once below the shared
+    folder (so a retried task cannot reorder ties), then per-partition row
+    counts (one row per partition) give each partition's starting position.
+    Positions are exact and no task sees more than its own partition.
     """
+    from riskloom.session import scratch_path
+
     spark = df.sparkSession
-    ordered = df.orderBy(*order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    rdd = ordered.rdd.zipWithIndex().map(lambda ri: tuple(ri[0]) + (ri[1],))
-    return spark.createDataFrame(rdd, schema)
+    mid = F.monotonically_increasing_id()
+    tagged = df.orderBy(*order).select("*", (mid / F.lit(1 << 33)).cast("long").alias("_part"),
+                                       F.pmod(mid, F.lit(1 << 33)).alias("_row"))
+    path = scratch_path(spark, "ranked")
+    tagged.write.parquet(path)
+    tagged = spark.read.parquet(path)
+    counts = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    starts, acc = [], 0
+    for part, n in counts:
+        starts.append((part, acc))
+        acc += n
+    if not starts:
+        return tagged.select(*df.columns, F.lit(0).cast("long").alias(name))
+    offset = F.create_map(*[x for part, st in starts for x in (F.lit(int(part)), F.lit(int(st)))])
+    return tagged.select(*df.columns, (F.element_at(offset, F.col("_part")) + F.col("_row")).alias(name))
 
 
 def cluster_radius(assigned: DataFrame, purity: DataFrame) -> DataFrame:

@@ -144,3 +144,12 @@ def test_epoch_is_partition_independent(spark):
     a = enc.run_epoch(df, 40, flat, st, 1, 5, cfg)
     b = enc.run_epoch(df.repartition(7), 40, flat, enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0), 1, 5, cfg)
     assert a[0] == pytest.approx(b[0]) and np.allclose(a[1], b[1])
+
+
+def test_global_index_is_exact_over_partitions(spark):
+    rng = np.random.default_rng(9)
+    rows = [(int(c), float(d)) for c, d in zip(rng.integers(0, 4, 5000), rng.uniform(size=5000))]
+    df = spark.createDataFrame(rows, "cluster int, distance double").repartition(11)
+    got = sorted(cl.with_global_index(df, ["cluster", "distance"]).collect(), key=lambda r: r._idx)
+    assert [r._idx for r in got] == list(range(len(rows)))
+    assert [(r.cluster, r.distance) for r in got] == sorted(rows)
