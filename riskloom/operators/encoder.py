@@ -6,10 +6,11 @@ u_i = z_i / max(|z_i|, 1e-6) and s_ij = u_i . u_j / temperature, is the mean
 over i of logsumexp_j s_ij minus the mean of s_ij over j sharing i's label;
 both sums run over the whole batch, j = i included.
 
-Training is data-parallel: each epoch hashes rows into bounded shards, every
-shard runs Adam over its mini-batches starting from the broadcast weights,
-and the driver averages the shard results by row count. Only weights and
-optimiser moments (a few thousand numbers) ever reach the driver.
+Training is data-parallel: rows are hashed once into bounded shards that stay
+in place; each epoch every shard runs Adam over its mini-batches starting from
+the broadcast weights, and the driver averages the shard results by row
+count. Only weights and optimiser moments (a few thousand numbers) ever reach
+the driver; training rows are never shuffled again after the first epoch.
 """
 
 from __future__ import annotations
@@ -139,40 +140,57 @@ SHARD_RESULT = T.StructType([
 ])
 
 
-def _shard_trainer(flat: np.ndarray, m: np.ndarray, v: np.ndarray, t: int, d_in: int, cfg: EncoderConfig):
-    def train(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_order", "key"], kind="mergesort")
-        x = np.stack(pdf["features"].to_numpy()).astype(float)
-        y = pdf["tag"].to_numpy()
-        params, state = flat.copy(), AdamState(m.copy(), v.copy(), t)
-        loss_sum, steps = 0.0, 0
-        for lo in range(0, len(pdf), cfg.batch_size):
-            xb, yb = x[lo:lo + cfg.batch_size], y[lo:lo + cfg.batch_size]
-            loss, grads = loss_and_grads(unflatten(params, d_in, cfg), xb, yb, cfg.temperature)
-            params = adam_step(params, flatten(grads), state, cfg.learning_rate)
-            loss_sum += loss * len(yb)
-            steps += 1
-        return pd.DataFrame({"shard": [int(pdf["_shard"].iloc[0])], "rows": [len(pdf)], "loss_sum": [loss_sum],
-                             "steps": [steps], "params": [params.tolist()], "m": [state.m.tolist()],
-                             "v": [state.v.tolist()]})
-    return train
-
-
-def run_epoch(train: DataFrame, n_rows: int, flat: np.ndarray, state: AdamState, epoch: int, d_in: int,
-              cfg: EncoderConfig) -> tuple[float, np.ndarray, AdamState]:
-    """One epoch over ``train`` (key, features, tag); returns mean loss, new weights and moments.
-
-    Shards are sized from the row count, never from the cores, so results do
-    not depend on the cluster; rows are ordered within a shard by a hash of
-    (seed, epoch, key), which reshuffles every epoch and repeats across runs.
+def _train_shard(pdf: pd.DataFrame, flat: np.ndarray, m: np.ndarray, v: np.ndarray, t: int, epoch: int,
+                 d_in: int, cfg: EncoderConfig) -> dict:
+    """Adam over one shard's mini-batches, rows in an order fixed by (seed, epoch, key)."""
+    order = pd.util.hash_pandas_object(pdf["key"] + f"|{cfg.seed}|{epoch}", index=False).to_numpy()
+    pdf = pdf.assign(_order=order).sort_values(["_order", "key"], kind="mergesort")
+    x = np.stack(pdf["features"].to_numpy()).astype(float)
+    y = pdf["tag"].to_numpy()
+    params, state = flat.copy(), AdamState(m.copy(), v.copy(), t)
+    loss_sum, steps = 0.0, 0
+    for lo in range(0, len(pdf), cfg.batch_size):
+        xb, yb = x[lo:lo + cfg.batch_size], y[lo:lo + cfg.batch_size]
+        loss, grads = loss_and_grads(unflatten(params, d_in, cfg), xb, yb, cfg.temperature)
+        params = adam_step(params, flatten(grads), state, cfg.learning_rate)
+        loss_sum += loss * len(yb)
+        steps += 1
+    return {"shard": int(pdf["_shard"].iloc[0]), "rows": len(pdf), "loss_sum": loss_sum, "steps": steps,
+            "params": params.tolist(), "m": state.m.tolist(), "v": state.v.tolist()}
+
+
+def shard_rows(train: DataFrame, n_rows: int, cfg: EncoderConfig) -> DataFrame:
+    """Training rows hashed once into bounded shards, each shard whole in one partition.
+
+    The shard count comes from the row count, never from the cores, so the
+    result does not depend on the cluster. The caller persists the frame: every
+    epoch then trains on the resident shards with no shuffle of training rows.
     """
     n_shards = max(1, math.ceil(n_rows / cfg.shard_rows))
     df = train.select("key", "features", "tag",
-                      F.pmod(F.xxhash64(F.lit(cfg.seed), F.lit(epoch), F.col("key")), F.lit(n_shards))
-                      .cast("int").alias("_shard"),
-                      F.xxhash64(F.lit(cfg.seed + 1), F.lit(epoch), F.col("key")).alias("_order"))
-    fn = _shard_trainer(flat, state.m, state.v, state.t, d_in, cfg)
-    res = df.groupBy("_shard").applyInPandas(fn, SHARD_RESULT).collect()
+                      F.pmod(F.xxhash64(F.lit(cfg.seed), F.col("key")), F.lit(n_shards)).cast("int").alias("_shard"))
+    return df.repartition(n_shards, "_shard")
+
+
+def run_epoch(sharded: DataFrame, flat: np.ndarray, state: AdamState, epoch: int, d_in: int,
+              cfg: EncoderConfig) -> tuple[float, np.ndarray, AdamState]:
+    """One epoch over pre-sharded rows; returns mean loss, new weights and moments.
+
+    Every shard runs Adam from the broadcast weights over its own batches, in
+    an order reshuffled each epoch; the driver averages shard results by row
+    count. Only weights and moments leave the executors.
+    """
+    m0, v0, t0 = state.m, state.v, state.t
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [b for b in batches if len(b)]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        out = [_train_shard(g, flat, m0, v0, t0, epoch, d_in, cfg) for _, g in pdf.groupby("_shard", sort=True)]
+        yield pd.DataFrame(out)
+
+    res = sharded.mapInPandas(train, SHARD_RESULT).collect()
     rows = np.array([r["rows"] for r in res], dtype=float)
     wts = rows / rows.sum()
     params = sum(wt * np.asarray(r["params"]) for wt, r in zip(wts, res))

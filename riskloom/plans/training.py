@@ -18,6 +18,7 @@ import math
 from functools import cached_property
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -128,6 +129,7 @@ class DetectorTraining:
         if n_rows == 0:
             raise ValueError("no training rows for the encoder")
         d_in = len(self.spec)
+        sharded = enc.shard_rows(train, n_rows, cfg).persist(StorageLevel.MEMORY_AND_DISK)
         flat = enc.flatten(enc.init_weights(d_in, cfg))
         state = enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0)
         history: list[tuple[int, float]] = []
@@ -136,7 +138,7 @@ class DetectorTraining:
         while epoch <= cfg.max_epochs:
             rec = self._read_epoch(epoch)
             if rec is None:
-                loss, flat, state = enc.run_epoch(train, n_rows, flat, state, epoch, d_in, cfg)
+                loss, flat, state = enc.run_epoch(sharded, flat, state, epoch, d_in, cfg)
                 write_text(self.spark, self._epoch_path(epoch), json.dumps(
                     {"epoch": epoch, "loss": loss, "params": flat.tolist(), "m": state.m.tolist(),
                      "v": state.v.tolist(), "t": state.t}))
@@ -154,6 +156,7 @@ class DetectorTraining:
             if wait >= cfg.patience:
                 break
             epoch += 1
+        sharded.unpersist()
         return history, enc.unflatten(best_params, d_in, cfg)
 
     @cached_property

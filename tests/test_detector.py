@@ -47,10 +47,10 @@ def test_resume_after_stop_matches_uninterrupted(spark, odd_dir, trained, monkey
     stopped = DetectorTraining(spark, odd_dir, work_dir=work)
     original = enc.run_epoch
 
-    def failing(train, n_rows, flat, state, epoch, d_in, cfg):
+    def failing(sharded, flat, state, epoch, d_in, cfg):
         if epoch == 3:
             raise RuntimeError("stopped")
-        return original(train, n_rows, flat, state, epoch, d_in, cfg)
+        return original(sharded, flat, state, epoch, d_in, cfg)
 
     monkeypatch.setattr(enc, "run_epoch", failing)
     with pytest.raises(RuntimeError):

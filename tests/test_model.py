@@ -140,10 +140,15 @@ def test_epoch_is_partition_independent(spark):
     rows = [(f"k{i:03d}", [float(x) for x in rng.uniform(size=5)], int(i % 3 == 0)) for i in range(40)]
     df = spark.createDataFrame(rows, "key string, features array<double>, tag int")
     flat = enc.flatten(enc.init_weights(5, cfg))
-    st = enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0)
-    a = enc.run_epoch(df, 40, flat, st, 1, 5, cfg)
-    b = enc.run_epoch(df.repartition(7), 40, flat, enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0), 1, 5, cfg)
+
+    def fresh():
+        return enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0)
+
+    a = enc.run_epoch(enc.shard_rows(df, 40, cfg), flat, fresh(), 1, 5, cfg)
+    b = enc.run_epoch(enc.shard_rows(df.repartition(7), 40, cfg), flat, fresh(), 1, 5, cfg)
     assert a[0] == pytest.approx(b[0]) and np.allclose(a[1], b[1])
+    c = enc.run_epoch(enc.shard_rows(df, 40, cfg), flat, fresh(), 2, 5, cfg)
+    assert not np.allclose(a[1], c[1])
 
 
 def test_global_index_is_exact_over_partitions(spark):
