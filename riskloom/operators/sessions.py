@@ -77,6 +77,9 @@ def category_modes(categorical: DataFrame, columns: list[str] = CATEGORICAL_COLU
     of all rows (the sentinel session) never materialises a per-key value map
     in one task, unlike a one-step ``mode``.
     """
+    if not columns:
+        keys = with_day(categorical).select(*GROUP).distinct()
+        return keys.select(key_of("sessionid", "day").alias("key"), *GROUP)
     pairs = F.array(*[F.struct(F.lit(i).alias("v"), F.coalesce(F.col(c), F.lit("")).alias("value"))
                       for i, c in enumerate(columns)])
     long = with_day(categorical).select(*GROUP, F.inline(pairs))
