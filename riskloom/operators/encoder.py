@@ -172,13 +172,30 @@ def shard_rows(train: DataFrame, n_rows: int, cfg: EncoderConfig) -> DataFrame:
     return df.repartition(n_shards, "_shard")
 
 
+def _weighted(out: dict) -> dict:
+    """A shard result with weights and moments multiplied by its row count, ready to be summed."""
+    n = float(out["rows"])
+    return {**out, "params": (np.asarray(out["params"]) * n).tolist(), "m": (np.asarray(out["m"]) * n).tolist(),
+            "v": (np.asarray(out["v"]) * n).tolist()}
+
+
+def _sum_results(pdf: pd.DataFrame) -> pd.DataFrame:
+    return pd.DataFrame({
+        "shard": [int(pdf["shard"].min())], "rows": [int(pdf["rows"].sum())], "loss_sum": [float(pdf["loss_sum"].sum())],
+        "steps": [int(pdf["steps"].max())],
+        "params": [np.sum(np.stack(pdf["params"].to_numpy()), axis=0).tolist()],
+        "m": [np.sum(np.stack(pdf["m"].to_numpy()), axis=0).tolist()],
+        "v": [np.sum(np.stack(pdf["v"].to_numpy()), axis=0).tolist()]})
+
+
 def run_epoch(sharded: DataFrame, flat: np.ndarray, state: AdamState, epoch: int, d_in: int,
-              cfg: EncoderConfig) -> tuple[float, np.ndarray, AdamState]:
+              cfg: EncoderConfig, fan_in: int = 16) -> tuple[float, np.ndarray, AdamState]:
     """One epoch over pre-sharded rows; returns mean loss, new weights and moments.
 
     Every shard runs Adam from the broadcast weights over its own batches, in
-    an order reshuffled each epoch; the driver averages shard results by row
-    count. Only weights and moments leave the executors.
+    an order reshuffled each epoch. Shard results are row-weighted sums that
+    are added up on the executors in groups of shards, so the driver receives
+    at most ``fan_in`` weight vectors whatever the number of shards.
     """
     m0, v0, t0 = state.m, state.v, state.t
 
@@ -187,17 +204,19 @@ def run_epoch(sharded: DataFrame, flat: np.ndarray, state: AdamState, epoch: int
         if not parts:
             return
         pdf = pd.concat(parts, ignore_index=True)
-        out = [_train_shard(g, flat, m0, v0, t0, epoch, d_in, cfg) for _, g in pdf.groupby("_shard", sort=True)]
-        yield pd.DataFrame(out)
-
-    res = sharded.mapInPandas(train, SHARD_RESULT).collect()
-    rows = np.array([r["rows"] for r in res], dtype=float)
-    wts = rows / rows.sum()
-    params = sum(wt * np.asarray(r["params"]) for wt, r in zip(wts, res))
-    m = sum(wt * np.asarray(r["m"]) for wt, r in zip(wts, res))
-    v = sum(wt * np.asarray(r["v"]) for wt, r in zip(wts, res))
+        out = [_weighted(_train_shard(g, flat, m0, v0, t0, epoch, d_in, cfg))
+               for _, g in pdf.groupby("_shard", sort=True)]
+        yield _sum_results(pd.DataFrame(out))
+
+    partial = sharded.mapInPandas(train, SHARD_RESULT)
+    reduced = partial.groupBy(F.pmod(F.col("shard"), F.lit(fan_in))).applyInPandas(_sum_results, SHARD_RESULT)
+    res = reduced.collect()
+    rows = float(sum(r["rows"] for r in res))
+    params = sum(np.asarray(r["params"]) for r in res) / rows
+    m = sum(np.asarray(r["m"]) for r in res) / rows
+    v = sum(np.asarray(r["v"]) for r in res) / rows
     steps = max(r["steps"] for r in res)
-    loss = float(sum(r["loss_sum"] for r in res) / rows.sum())
+    loss = float(sum(r["loss_sum"] for r in res) / rows)
     return loss, params, AdamState(m, v, state.t + steps)
 
 

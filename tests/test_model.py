@@ -149,6 +149,8 @@ def test_epoch_is_partition_independent(spark):
     assert a[0] == pytest.approx(b[0]) and np.allclose(a[1], b[1])
     c = enc.run_epoch(enc.shard_rows(df, 40, cfg), flat, fresh(), 2, 5, cfg)
     assert not np.allclose(a[1], c[1])
+    tree = enc.run_epoch(enc.shard_rows(df, 40, cfg), flat, fresh(), 1, 5, cfg, fan_in=2)
+    assert tree[0] == pytest.approx(a[0]) and np.allclose(tree[1], a[1]) and np.allclose(tree[2].v, a[2].v)
 
 
 def test_global_index_is_exact_over_partitions(spark):
