@@ -20,8 +20,23 @@ from riskloom.sources.tables import table_path
 MARKER = "_COMPLETE"
 
 
+def _code_version() -> str:
+    """Hash of this package's source, so outputs of older code are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode() + fh.read())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def fingerprint(base_dir: str, tables: list[str], params: dict) -> str:
-    parts = {"params": params, "tables": {}}
+    parts = {"params": params, "tables": {}, "code": CODE_VERSION}
     for t in tables:
         p = table_path(base_dir, t)
         loc = local_path(p)

@@ -35,6 +35,10 @@ from riskloom.sources.tables import Tables
 
 TRAIN_INPUTS = ["session_numeric", "session_categorical", "session_tags", *RISK_INPUTS]
 
+# Models already read in this process, by folder. Model folders are named by a
+# fingerprint of their inputs and parameters and never change once complete.
+_LOADED: dict[str, DetectorModel] = {}
+
 
 @dataclasses.dataclass(frozen=True)
 class DetectorParams:
@@ -196,8 +200,11 @@ class DetectorTraining:
     @cached_property
     def model(self) -> DetectorModel:
         path = f"{self.work}/model"
+        if path in _LOADED and is_complete(self.spark, path):
+            return _LOADED[path]
         if is_complete(self.spark, path):
-            return load_model(self.spark, path)
+            _LOADED[path] = load_model(self.spark, path)
+            return _LOADED[path]
         centers, sizes = self.kmeans
         stats = {r.cluster: r for r in self.purity.collect()}
         pos = [int(stats[i].pos) if i in stats else 0 for i in range(len(centers))]
@@ -211,7 +218,8 @@ class DetectorTraining:
                               centroids=centers, sizes=sizes, holdout_pos=pos, holdout_neg=neg, purity=pur,
                               is_risky=risky, guardrail=guard, risk_rows=risk_rows, config=self.params.encoder)
         save_model(self.spark, model, path)
-        return load_model(self.spark, path)
+        _LOADED[path] = load_model(self.spark, path)
+        return _LOADED[path]
 
     @property
     def model_path(self) -> str:
