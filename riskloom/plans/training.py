@@ -217,6 +217,7 @@ class DetectorTraining:
         model = DetectorModel(spec=self.spec, mins=mins, maxs=maxs, weights=self.encoder_fit[1],
                               centroids=centers, sizes=sizes, holdout_pos=pos, holdout_neg=neg, purity=pur,
                               is_risky=risky, guardrail=guard, risk_rows=risk_rows, config=self.params.encoder)
+        self.confusion().coalesce(1).write.mode("overwrite").parquet(f"{self.work}/holdout_confusion")
         save_model(self.spark, model, path)
         _LOADED[path] = load_model(self.spark, path)
         return _LOADED[path]
