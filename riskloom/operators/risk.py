@@ -1,9 +1,10 @@
 """Value statistics, value selection and the categorical risk table.
 
 The risk table maps each retained value of a categorical variable to its
-observed fraud rate; everything else falls back to the prior ``alpha``. It is
-learnt from the labelled sign-up sample, whose size is capped by the
-sampler, so the per-variable windows below see at most that many values.
+observed fraud rate; everything else falls back to the prior ``alpha``. No
+step orders all values of a variable inside one task: running shares come
+from a range-partitioned sort, and the top-n selections use rank limits that
+Spark applies per partition before the shuffle.
 """
 
 from __future__ import annotations
@@ -55,14 +56,26 @@ def value_stats(labelled: DataFrame, variables: list[str], alpha: float | None,
     counts = long.groupBy("variable", "value").agg(
         F.count(F.lit(1)).alias("counts"), F.count_if(F.col("_tag") == 0).alias("good_counts"),
         F.count_if(F.col("_tag") == 1).alias("bad_counts"))
-    w_all = Window.partitionBy("variable")
-    w_run = w_all.orderBy(*_by_count()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("counts").over(w_all)
+    from riskloom.operators.clusters import with_global_index
+
+    # Running share without a window over a whole variable: one range-
+    # partitioned sort gives each value its position; values of one count
+    # level are contiguous, so the running count is the total of all higher
+    # levels plus counts times the position inside the level. Levels number
+    # at most sqrt(2 * rows) per variable, so their own window is small.
+    ranked = with_global_index(counts, [F.col("variable"), F.col("counts").desc(), F.col("value")])
+    levels = ranked.groupBy("variable", "counts").agg(F.sum("counts").alias("_lsum"), F.min("_idx").alias("_lstart"))
+    higher = Window.partitionBy("variable").orderBy(F.col("counts").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    levels = levels.withColumn("_higher", F.coalesce(F.sum("_lsum").over(higher), F.lit(0)))
+    totals = levels.groupBy("variable").agg(F.sum("_lsum").alias("_total"))
+    joined = ranked.join(levels, ["variable", "counts"]).join(totals, "variable")
+    running = F.col("_higher") + F.col("counts") * (F.col("_idx") - F.col("_lstart") + 1)
+    total = F.col("_total")
     labelled_rows = F.col("good_counts") + F.col("bad_counts")
-    stats = counts.select(
+    stats = joined.select(
         "variable", "value", F.lit(False).alias("is_unseen"), "counts", "good_counts", "bad_counts",
-        (F.col("counts") / total).alias("frac"),
-        (F.sum("counts").over(w_run) / total).alias("cumsum_frac"),
+        (F.col("counts") / total).alias("frac"), (running / total).alias("cumsum_frac"),
         F.when(labelled_rows > 0, F.col("bad_counts") / labelled_rows).otherwise(F.lit(0.0)).alias("fraud_rate"))
     fallback = spark.createDataFrame(
         [(v, None, True, 0, 0, 0, 0.0, 1.0, alpha) for v in variables], STATS_SCHEMA)
@@ -97,15 +110,20 @@ def top_risky_values(stats: DataFrame, screen: DataFrame, n: int = 20, min_count
 
 
 def coverage_values(stats: DataFrame, screen: DataFrame, coverage: float = 0.8, limit: int = 50) -> DataFrame:
-    """Commonest values up to the one whose running share reaches ``coverage``, at most ``limit``."""
+    """Commonest values up to the one whose running share reaches ``coverage``, at most ``limit``.
+
+    Only the first ``limit`` values can qualify, so the rank limit is applied
+    first (Spark keeps the top ranks per partition before shuffling); the
+    previous value's running share is then read within those few rows.
+    """
     base = _kept_values(stats, screen)
     if not 0.0 < coverage < 1.0:
         return base.select("variable", "value", F.lit(1).alias("rank")).limit(0)
     w = Window.partitionBy("variable").orderBy(*_by_count())
-    ranked = base.select("variable", "value", F.row_number().over(w).alias("rank"),
-                         F.lag("cumsum_frac", 1, 0.0).over(w).alias("_prev"))
-    return ranked.where((F.col("_prev") < coverage) & (F.col("rank") <= limit)).select(
-        "variable", "value", F.col("rank").cast("int"))
+    top = base.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= limit)
+    prev = F.lag("cumsum_frac", 1, 0.0).over(Window.partitionBy("variable").orderBy("rank"))
+    ranked = top.select("variable", "value", "rank", prev.alias("_prev"))
+    return ranked.where(F.col("_prev") < coverage).select("variable", "value", F.col("rank").cast("int"))
 
 
 def representative_values(frequent: DataFrame, risky: DataFrame, covering: DataFrame,
