@@ -29,6 +29,11 @@ def key_of(sessionid: Column | str, day: Column | str) -> Column:
     return F.concat(sid, F.lit("-"), F.date_format(d, "yyyy-MM-dd"))
 
 
+def _ntz(moment: _dt.datetime) -> Column:
+    """A zone-free timestamp literal (built from text, so no time zone is applied)."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def ts_on_days(ts: str, first, last) -> Column:
     """``ts`` falls on a calendar day in [first, last].
 
@@ -37,12 +42,11 @@ def ts_on_days(ts: str, first, last) -> Column:
     """
     lo = _dt.datetime.combine(as_date(first), _dt.time())
     hi = _dt.datetime.combine(as_date(last) + _dt.timedelta(days=1), _dt.time())
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+    return (F.col(ts) >= _ntz(lo)) & (F.col(ts) < _ntz(hi))
 
 
 def ts_on_or_after(ts: str, first) -> Column:
-    lo = _dt.datetime.combine(as_date(first), _dt.time())
-    return F.col(ts) >= F.lit(lo).cast("timestamp_ntz")
+    return F.col(ts) >= _ntz(_dt.datetime.combine(as_date(first), _dt.time()))
 
 
 def nan_to_null(c: Column | str) -> Column:

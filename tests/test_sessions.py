@@ -72,3 +72,25 @@ def test_mode_ties_and_empty(spark):
     df = spark.createDataFrame(rows, schema)
     got = {r.sessionid: r.cat_feat1 for r in ops.category_modes(df, ["cat_feat1"]).collect()}
     assert got == {"s": "a", "n": "", "u": "e"}
+
+
+def test_day_boundaries_ignore_time_zones(spark, small_dir):
+    import os
+    import time
+
+    base = sorted(map(tuple, jobs.run_date_rows(spark, small_dir).select("key", "date").collect()))
+    keys = sorted(map(tuple, jobs.session_keys(spark, small_dir).collect()))
+    old_tz, old_session = os.environ.get("TZ"), spark.conf.get("spark.sql.session.timeZone")
+    os.environ["TZ"] = "America/Los_Angeles"
+    time.tzset()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(map(tuple, jobs.run_date_rows(spark, small_dir).select("key", "date").collect())) == base
+        assert sorted(map(tuple, jobs.session_keys(spark, small_dir).collect())) == keys
+    finally:
+        if old_tz is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = old_tz
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", old_session)
