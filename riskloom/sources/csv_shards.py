@@ -68,9 +68,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def kept_rows(classified: DataFrame, columns: list[str] = OUTPUT_COLUMNS) -> DataFrame:
     """Rows of data and short lines with fields mapped to columns by header name."""
     kept = classified.where(F.col("line_class").isin("data", "short"))
-    pos = F.map_from_arrays(F.col("_names"), F.sequence(F.lit(1), F.size("_names")))
-    kept = kept.withColumn("_pos", pos)
-    cols = [F.get(F.col("_fields"), F.try_element_at(F.col("_pos"), F.lit(c)) - 1).alias(c) for c in columns]
+    # First header position of each name (1-based; 0 when absent, which reads as NULL).
+    cols = [F.get(F.col("_fields"), (F.array_position(F.col("_names"), c) - 1).cast("int")).alias(c)
+            for c in columns]
     return kept.select("shard", "line_no", *cols)
 
 

@@ -59,3 +59,12 @@ def test_line_classes_and_alignment(spark):
     r = acc[a]
     assert (r.header_fields, r.lines, r.data, r.short, r.long, r.bad_quote, r.blank, r.repeated_header) == \
         (4, 9, 3, 1, 1, 1, 1, 1)
+
+
+def test_repeated_or_empty_header_names_do_not_fail(spark):
+    # Made-up export lines for the test: a header naming cat_feat1 twice and one empty name.
+    s = "cat_feat_daily_2025-10-30.csv/part-00002.csv"
+    rows = [(s, 1, "sessionid,date,cat_feat1,,CAT_FEAT1"), (s, 2, "s9,2025-10-30 09:00:00,first,x,second")]
+    lines = spark.createDataFrame(rows, "shard string, line_no int, line string")
+    got = csv.scan_dated_shards(lines, "cat_feat_daily_", "2025-10-30").collect()
+    assert [(r.sessionid, r.cat_feat1, r.cat_feat2) for r in got] == [("s9", "first", None)]
