@@ -212,6 +212,9 @@ def silhouette(points: DataFrame, k_clusters: int, point: str = "embedding", clu
     import numpy as np
     import pandas as pd
 
+    from riskloom.session import ship_package
+
+    ship_package(points.sparkSession)
     n = points.count()
     n_blocks = max(1, math.ceil(n / block_rows))
     p = points.select(F.col(key).alias("_k"), F.col(cluster).cast("int").alias("_c"), F.col(point).alias("_p"),

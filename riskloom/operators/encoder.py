@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.session import ship_package
+
 NORM_FLOOR = 1e-6
 
 
@@ -197,6 +199,7 @@ def run_epoch(sharded: DataFrame, flat: np.ndarray, state: AdamState, epoch: int
     are added up on the executors in groups of shards, so the driver receives
     at most ``fan_in`` weight vectors whatever the number of shards.
     """
+    ship_package(sharded.sparkSession)
     m0, v0, t0 = state.m, state.v, state.t
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -223,6 +226,7 @@ def run_epoch(sharded: DataFrame, flat: np.ndarray, state: AdamState, epoch: int
 def embed_frame(df: DataFrame, weights: dict[str, np.ndarray], features: str = "features",
                 keep: list[str] | None = None) -> DataFrame:
     """Add ``embedding``: the projection head's output (not normalised), in Arrow batches."""
+    ship_package(df.sparkSession)
     keep = [c for c in df.columns if c != features] if keep is None else keep
     schema = T.StructType([df.schema[c] for c in keep] + [T.StructField("embedding", T.ArrayType(T.DoubleType()))])
     w = {k: np.asarray(a, dtype=float) for k, a in weights.items()}
@@ -245,6 +249,7 @@ LOSS_RESULT = T.StructType([T.StructField("batch", T.IntegerType()), T.StructFie
 
 def batch_losses(df: DataFrame, vector: str = "z", label: str = "tag", temperature: float = 0.2) -> DataFrame:
     """Loss per ``batch`` group of (vector, label) rows; each group is one bounded batch."""
+    ship_package(df.sparkSession)
     def one(pdf: pd.DataFrame) -> pd.DataFrame:
         z = np.stack(pdf[vector].to_numpy()).astype(float)
         loss, _ = batch_loss(z, pdf[label].to_numpy(), temperature)

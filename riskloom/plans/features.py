@@ -54,7 +54,7 @@ def select_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute_constants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric session-day means with every missing value set to -1."""
-    return ft.impute_means(ses.numeric_means(Tables(spark, base_dir).session_numeric))
+    return ft.impute_means(ses.numeric_means(Tables(spark, base_dir).session_numeric).drop("n_rows"))
 
 
 def audit_snapshot(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
@@ -170,7 +170,7 @@ SELECT CAST(position AS INTEGER) AS position, name, kind FROM names
 """
 
 IMPUTE_CONSTANTS_SQL = f"""WITH m AS ({SESSION_NUMERIC_MEANS_SQL})
-SELECT key, sessionid, day, n_rows, {", ".join(f"COALESCE({c}, -1.0) AS {c}" for c in NUMERIC_COLUMNS)},
+SELECT key, sessionid, day, {", ".join(f"COALESCE({c}, -1.0) AS {c}" for c in NUMERIC_COLUMNS)},
        list_transform(vec, lambda x: COALESCE(x, -1.0)) AS vec
 FROM m
 """

@@ -115,3 +115,59 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         with open(loc, encoding="utf-8") as fh:
             return fh.read()
     return "\n".join(r.value for r in spark.read.text(path).collect())
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Operators that run pandas code on executors pickle functions of this
+    package by reference, so workers must import it. The package is zipped
+    into the shared folder and registered with ``addPyFile``, which ships it
+    to every executor, including ones added later.
+    """
+    import hashlib
+    import io
+    import zipfile
+
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    digest = hashlib.sha256()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in sorted(os.walk(root)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    arc = os.path.join("riskloom", os.path.relpath(full, root))
+                    with open(full, "rb") as fh:
+                        data = fh.read()
+                    digest.update(arc.encode() + data)
+                    zf.writestr(arc, data)
+    version = digest.hexdigest()[:12]
+    key = (id(spark.sparkContext), version)
+    if key in _SHIPPED:
+        return
+    path = stable_path(spark, "pyfiles", f"riskloom-{version}.zip")
+    if not path_exists(spark, path):
+        write_bytes(spark, path, buf.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _SHIPPED.add(key)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    loc = local_path(path)
+    if loc is not None:
+        os.makedirs(os.path.dirname(loc), exist_ok=True)
+        tmp = loc + ".tmp-" + uuid.uuid4().hex
+        with open(tmp, "wb") as fh:
+            fh.write(data)
+        os.replace(tmp, loc)
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(hpath, True)
+    out.write(bytearray(data))
+    out.close()
