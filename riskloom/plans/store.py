@@ -1,7 +1,7 @@
 """Output folders for jobs whose results are reused by later jobs.
 
 A job's outputs live under the shared folder in a directory named after a
-fingerprint of its inputs (table paths, sizes and modification times) and
+fingerprint of its input files (paths, lengths and modification times) and
 parameters. A ``_COMPLETE`` marker is written last, so a reader never sees a
 half-written output and a rerun after a failure simply starts again.
 """
@@ -14,7 +14,7 @@ import os
 
 from pyspark.sql import SparkSession
 
-from riskloom.session import local_path, path_exists, read_text, stable_path, write_text
+from riskloom.session import list_files, read_text, stable_path, write_text
 from riskloom.sources.tables import table_path
 
 MARKER = "_COMPLETE"
@@ -35,30 +35,30 @@ def _code_version() -> str:
 CODE_VERSION = _code_version()
 
 
-def fingerprint(base_dir: str, tables: list[str], params: dict) -> str:
-    parts = {"params": params, "tables": {}, "code": CODE_VERSION}
-    for t in tables:
-        p = table_path(base_dir, t)
-        loc = local_path(p)
-        if loc is not None and os.path.exists(loc):
-            st = os.stat(loc)
-            parts["tables"][t] = [os.path.abspath(loc), st.st_size, int(st.st_mtime)]
-        else:
-            parts["tables"][t] = [p]
+def fingerprint(spark: SparkSession, base_dir: str, tables: list[str], params: dict) -> str:
+    """Hash of every input file's path, length and modification time, the parameters and the code."""
+    parts = {"params": params, "code": CODE_VERSION,
+             "tables": {t: list_files(spark, table_path(base_dir, t)) for t in tables}}
     blob = json.dumps(parts, sort_keys=True, default=str).encode()
     return hashlib.sha256(blob).hexdigest()[:20]
 
 
 def job_dir(spark: SparkSession, job: str, base_dir: str, tables: list[str], params: dict) -> str:
-    return stable_path(spark, job, fingerprint(base_dir, tables, params))
+    return stable_path(spark, job, fingerprint(spark, base_dir, tables, params))
 
 
 def is_complete(spark: SparkSession, out_dir: str) -> bool:
-    return path_exists(spark, f"{out_dir}/{MARKER}")
+    return completion_info(spark, out_dir).get("complete", False)
+
+
+def mark_incomplete(spark: SparkSession, out_dir: str) -> None:
+    """Called before an output is rewritten, so a run that dies meanwhile leaves no valid marker."""
+    write_text(spark, f"{out_dir}/{MARKER}", json.dumps({"complete": False}))
 
 
 def mark_complete(spark: SparkSession, out_dir: str, info: dict | None = None) -> None:
-    write_text(spark, f"{out_dir}/{MARKER}", json.dumps(info or {}, sort_keys=True, default=str))
+    write_text(spark, f"{out_dir}/{MARKER}",
+               json.dumps({**(info or {}), "complete": True}, sort_keys=True, default=str))
 
 
 def completion_info(spark: SparkSession, out_dir: str) -> dict:

@@ -68,53 +68,64 @@ def stable_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "riskloom", *parts])
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path behind ``path``, or None for remote stores."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path as Hadoop sees it.
+
+    Every marker and metadata file goes through it, so a path without a scheme
+    means the cluster's default file system for them as it does for tables.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, through Hadoop's file system for remote stores."""
-    loc = local_path(path)
-    if loc is not None:
-        return os.path.exists(loc)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """(path, length, modification time in ms) of every file at or below ``path``, sorted."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return []
+    found, files = [], fs.listFiles(hpath, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return sorted(found)
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a small file whole: a reader sees the old content or the new, never a part."""
+    fs, hpath = _file_system(spark, path)
+    tmp = hpath.suffix(".tmp-" + uuid.uuid4().hex)
+    out = fs.create(tmp, True)
+    out.write(bytearray(data))
+    out.close()
+    jvm = spark.sparkContext._jvm
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(hpath), how)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker or metadata file next to table outputs."""
-    loc = local_path(path)
-    if loc is not None:
-        os.makedirs(os.path.dirname(loc), exist_ok=True)
-        tmp = loc + ".tmp-" + uuid.uuid4().hex
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        os.replace(tmp, loc)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Read a marker written by :func:`write_text`; None when absent."""
-    if not path_exists(spark, path):
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
         return None
-    loc = local_path(path)
-    if loc is not None:
-        with open(loc, encoding="utf-8") as fh:
-            return fh.read()
-    return "\n".join(r.value for r in spark.read.text(path).collect())
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
 
 
 _SHIPPED: set[tuple[int, str]] = set()
@@ -155,19 +166,3 @@ def ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
     _SHIPPED.add(key)
 
-
-def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    loc = local_path(path)
-    if loc is not None:
-        os.makedirs(os.path.dirname(loc), exist_ok=True)
-        tmp = loc + ".tmp-" + uuid.uuid4().hex
-        with open(tmp, "wb") as fh:
-            fh.write(data)
-        os.replace(tmp, loc)
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    out.write(bytearray(data))
-    out.close()
