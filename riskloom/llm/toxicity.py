@@ -30,6 +30,7 @@ CATEGORIES = (*CATEGORY_WORDS, "toxic")
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5)
 CACHED_WORDS = 400_000
+EMPTY_TEXTS = 20
 
 
 def word_features(word: str) -> list[str]:
@@ -160,7 +161,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, max_featur
 
     rows = map_texts(sample, start, {"present": "array<int>", "hints": "array<int>"},
                      ("doc_id", "toxic")).orderBy("doc_id").collect()
-    x, y = np.zeros((len(rows), len(features))), np.zeros((len(rows), len(CATEGORIES)))
+    # A few empty texts, which are clean, keep a chain with few labels or none from blaming anybody.
+    x, y = np.zeros((len(rows) + EMPTY_TEXTS, len(features))), np.zeros((len(rows) + EMPTY_TEXTS, len(CATEGORIES)))
     for i, row in enumerate(rows):
         x[i, row.present] = 1
         y[i] = [*(hint * row.toxic for hint in row.hints), row.toxic]
