@@ -19,7 +19,7 @@ WHITE = "\x20\x09\x0A\x0B\x0C\x0D"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
 #: Each measure and the least distance from the group's middle that can count as unusual.
-MEASURES = {"chars_per_word": 3.0, "symbols_per_word": 0.2, "repeated_lines": 0.25, "repeated_words": 0.25}
+MEASURES = {"chars_per_word": 3.0, "symbols_per_word": 0.2, "repeated_lines": 0.6, "repeated_words": 0.4}
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
