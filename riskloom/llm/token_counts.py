@@ -18,8 +18,11 @@ from riskloom.llm.texts import map_texts
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 MAX_TOKENIZER_BYTES = 64 << 20
+CACHED_UNITS = 400_000
 #: No piece of a byte-level vocabulary has white space after another character, or both a letter and a digit,
 #: and none of its special tokens does. What precedes such a place and what follows are encoded independently.
+#: A unit is what lies between two such places before white space: mostly a word.
+UNIT = re.compile(r"[ \t\r\n]*[^ \t\r\n]+(?:(?<=\s)[ \t\r\n]+[^ \t\r\n]*)*|[ \t\r\n]+")
 STABLE = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 
 
@@ -67,6 +70,22 @@ def count_tokens(tokenizer, text: str, chunk: int = 16_384, overlap: int = 256)
     return total + left.tokens_between(place)
 
 
+class UnitCounts(dict):
+    """Token counts of the units seen so far, so that the library encodes a word that recurs only once."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def count(self, texts: list[str]) -> list[int]:
+        units = [UNIT.findall(text) for text in texts]
+        if len(self) >= CACHED_UNITS:
+            self.clear()
+        new = [u for u in set().union(*units) if u not in self]
+        self.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [sum(map(self.__getitem__, found)) for found in units]
+
+
 def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, chunk: int = 16_384) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit): the size of every whole text in UTF-8 bytes and tokens.
 
@@ -81,9 +100,11 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int = 512, chunk: int =
         from tokenizers import Tokenizer
         library = Tokenizer.from_str(shared.value)
 
+        known = UnitCounts(library)
+
         def run(texts: list[str]) -> list[tuple]:
-            short = iter(library.encode_batch_fast([t for t in texts if len(t) <= chunk], add_special_tokens=False))
-            counts = [len(next(short)) if len(t) <= chunk else count_tokens(library, t, chunk) for t in texts]
+            short = iter(known.count([t for t in texts if len(t) <= chunk]))
+            counts = [next(short) if len(t) <= chunk else count_tokens(library, t, chunk) for t in texts]
             return [(len(t.encode()), n) for t, n in zip(texts, counts)]
 
         return run

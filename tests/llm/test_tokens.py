@@ -62,6 +62,14 @@ def test_spliced_chunks_count_like_the_whole():
             assert token_counts.count_tokens(library, text, chunk, overlap) == whole, (text[:30], chunk)
 
 
+def test_units_count_like_the_whole():
+    library = Tokenizer.from_str(token_counts.read_tokenizer())
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("ab1!'s <|>\n\t\r \xa0\x1c\x85\u2003é") for _ in range(60)) for _ in range(3000)]
+    texts += ["a <|endoftext|> b", "a<|endoftext|>  b", " ", "", "  \xa0  "]
+    assert token_counts.UnitCounts(library).count(texts) == [len(library.encode(t, add_special_tokens=False)) for t in texts]
+
+
 def test_token_counts_of_documents(documents, odd_docs, no_docs):
     library = Tokenizer.from_str(token_counts.read_tokenizer())
     for docs in (documents, odd_docs, no_docs):
