@@ -55,10 +55,14 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def vector_tokens(c: Column | str) -> Column:
-    """Parts of a packed vector split on single spaces; none for NULL or ''."""
+    """Parts of a packed vector split on single spaces; none for NULL or ''.
+
+    A part with a character that no decimal number has becomes 'nan', since a
+    cast would take '1d' or '0x1p3' for numbers.
+    """
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col.isNull() | (col == ""), F.array().cast("array<string>")).otherwise(
-        F.split(col, " ", -1))
+        F.split(F.regexp_replace(col, r"(?<![^ ])[0-9eE+.-]*+[^ 0-9eE+.-][^ ]*+", "nan"), " ", -1))
 
 
 def parse_token(tok: Column) -> Column:

@@ -31,14 +31,15 @@ def _means(df: DataFrame, point: str, dim: int) -> list[tuple[int, int, list[flo
 
 
 def fit_kmeans(points: DataFrame, k: int = 20, seed: int = 42, point: str = "embedding",
-               max_polish: int = 100) -> tuple[list[list[float]], list[int]]:
+               tolerance: float = 1e-9, max_steps: int = 10_000) -> tuple[list[list[float]], list[int]]:
     """K-means centroids (sorted lexicographically) and their sizes.
 
     MLlib's distributed k-means (k-means|| start) gives the first centres;
     Lloyd steps written as one assignment projection and one partial
     aggregate each then run to a fixed point, dropping emptied clusters, so
-    every centroid is the mean of the points nearest to it. Raises when
-    there are no points.
+    every centroid is the mean of the points nearest to it, within
+    ``tolerance``. Raises when there are no points, or if the centroids
+    haven't settled after ``max_steps``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
@@ -54,19 +55,14 @@ def fit_kmeans(points: DataFrame, k: int = 20, seed: int = 42, point: str = "emb
         model = km.fit(pts.select(array_to_vector("_p").alias("v")))
         centers = sorted({tuple(float(x) for x in c) for c in model.clusterCenters()})
         centers = [list(c) for c in centers]
-        for _ in range(max_polish):
+        for _ in range(max_steps):
             stats = _means(assign(pts, centers, "_p"), "_p", dim)
             new = sorted(c for _, _, c in stats)
             if len(new) == len(centers) and all(
-                    max(abs(a - b) for a, b in zip(x, y)) <= 1e-12 for x, y in zip(new, centers)):
-                centers = new
-                break
+                    max(abs(a - b) for a, b in zip(mean, centers[cid])) <= tolerance for cid, _, mean in stats):
+                return centers, [n for _, n, _ in stats]
             centers = new
-        final = _means(assign(pts, centers, "_p"), "_p", dim)
-        sizes = [0] * len(centers)
-        for cid, n, _ in final:
-            sizes[cid] = n
-        return centers, sizes
+        raise RuntimeError(f"centroids did not settle in {max_steps} steps")
     finally:
         pts.unpersist()
 
@@ -166,35 +162,19 @@ def cluster_radius(assigned: DataFrame, purity: DataFrame) -> DataFrame:
     return out.select(F.col("cluster").cast("int"), F.col("n").cast("bigint"), "purity", radius.alias("radius"))
 
 
-def cluster_radius_approx(assigned: DataFrame, purity: DataFrame, rel_rank_error: float = 0.01,
-                          exact_below: int = 100_000) -> DataFrame:
+def cluster_radius_approx(assigned: DataFrame, purity: DataFrame, rel_rank_error: float = 0.01) -> DataFrame:
     """Like :func:`cluster_radius` but with rank error within ``rel_rank_error`` of n.
 
-    Clusters of up to ``exact_below`` rows sort their distances in one task
-    (a bounded array); larger ones use a mergeable quantile sketch on a grid of
+    Distances go into a mergeable quantile sketch per cluster, read on a grid of
     fractions fine enough that grid and sketch error stay inside the bound.
     """
-    counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    info = counts.join(purity.select("cluster", "purity"), "cluster").withColumn(
-        "_h", (F.col("n") - 1) * F.col("purity"))
-    small = info.where(F.col("n") <= exact_below).select("cluster")
-    large = info.where(F.col("n") > exact_below).select("cluster")
-    exact = (assigned.join(F.broadcast(small), "cluster", "left_semi").groupBy("cluster")
-             .agg(F.array_sort(F.collect_list("distance")).alias("_d")))
-    h = F.col("_h")
-    lo_v = F.get(F.col("_d"), F.floor(h).cast("int"))
-    hi_v = F.get(F.col("_d"), F.ceil(h).cast("int"))
-    exact_r = exact.join(info, "cluster").select("cluster", (lo_v + (h - F.floor(h)) * (hi_v - lo_v)).alias("radius"))
     steps = int(math.ceil(2.0 / rel_rank_error))
     grid = [i / steps for i in range(steps + 1)]
-    accuracy = int(10.0 / rel_rank_error)
-    approx = (assigned.join(F.broadcast(large), "cluster", "left_semi").groupBy("cluster")
-              .agg(F.percentile_approx("distance", grid, accuracy).alias("_q")))
-    idx = F.round(F.col("purity") * steps).cast("int")
-    approx_r = approx.join(info, "cluster").select("cluster", F.get(F.col("_q"), idx).alias("radius"))
-    radii = exact_r.unionByName(approx_r)
-    return info.join(radii, "cluster").select(F.col("cluster").cast("int"), F.col("n").cast("bigint"),
-                                              "purity", "radius")
+    sketched = assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("distance", grid, int(10.0 / rel_rank_error)).alias("_q"))
+    radius = F.get(F.col("_q"), F.round(F.col("purity") * steps).cast("int"))
+    return sketched.join(purity.select("cluster", "purity"), "cluster").select(
+        F.col("cluster").cast("int"), F.col("n").cast("bigint"), "purity", radius.alias("radius"))
 
 
 def silhouette(points: DataFrame, k_clusters: int, point: str = "embedding", cluster: str = "cluster",

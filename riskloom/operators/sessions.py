@@ -124,7 +124,7 @@ def late_row_counts(numeric: DataFrame) -> DataFrame:
 
 def bad_vector(c: str = VECTOR_COLUMN, dim: int = VECTOR_DIM):
     """The packed vector is missing, empty, or not exactly ``dim`` real numbers."""
-    tok = F.split(F.col(c), " ", -1)
+    tok = vector_tokens(c)
     bad_tok = F.exists(tok, lambda t: F.isnull(t.try_cast("double")) | F.isnan(t.try_cast("double")))
     return F.col(c).isNull() | (F.col(c) == "") | (F.size(tok) != dim) | bad_tok
 
@@ -153,27 +153,14 @@ def feed_quality(df: DataFrame, feed: str) -> DataFrame:
                         ["rows", "null_sessionid", "null_date", "sentinel", "repeats", "late", "bad_vector"]])
 
 
-def daily_population_approx(signups: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def daily_population_approx(signups: DataFrame, log_entries: int = 16) -> DataFrame:
     """Rows, and approximate distinct sessions and customers, per sign-up day.
 
-    Distinct counts come from HyperLogLog++ sketches (partial aggregates, so
-    no id is shuffled). A sketch's relative error is largest for tiny counts,
-    where one collision is already several percent, so days whose estimate is
-    below ``exact_below`` are recounted exactly; that second pass reads only
-    those days and is bounded by them.
+    Distinct counts come from theta sketches, which tasks build and merge, so no
+    id is shuffled. A sketch keeps 2 ** ``log_entries`` hashes: it is exact for a
+    day with fewer ids and within about 1 % beyond.
     """
-    rows = signups.where(F.col("date").isNotNull()).withColumn("day", day_of("date"))
-    approx = rows.groupBy("day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("sessionid", rsd).alias("sessions"),
-        F.approx_count_distinct("customerid", rsd).alias("customers"))
-    small = [r.day for r in approx.where((F.col("sessions") < exact_below) | (F.col("customers") < exact_below))
-             .select("day").collect()]
-    if not small:
-        return approx
-    exact = rows.where(F.col("day").isin(small)).groupBy("day").agg(
-        F.count_distinct("sessionid").alias("_s"), F.count_distinct("customerid").alias("_c"))
-    out = approx.join(exact, "day", "left")
-    return out.select("day", F.col("rows").cast("bigint"),
-                      F.coalesce("_s", "sessions").cast("bigint").alias("sessions"),
-                      F.coalesce("_c", "customers").cast("bigint").alias("customers"))
+    distinct = lambda c: F.theta_sketch_estimate(F.theta_sketch_agg(c, log_entries)).cast("bigint").alias(c)
+    return (signups.where(F.col("date").isNotNull()).groupBy(day_of("date").alias("day"))
+            .agg(F.count(F.lit(1)).alias("rows"), distinct("sessionid"), distinct("customerid"))
+            .withColumnsRenamed({"sessionid": "sessions", "customerid": "customers"}))

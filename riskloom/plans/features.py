@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions import ts_on_days
+from riskloom.functions import as_date, ts_on_days
 from riskloom.operators import features as ft
 from riskloom.operators import sessions as ses
 from riskloom.plans.risk import _VALUE_STATS_BODY, risk_lookup
 from riskloom.plans.schedule import DEFAULT_SCHEDULE, Schedule
 from riskloom.plans.sessions import SESSION_CATEGORY_MODES_SQL, SESSION_NUMERIC_MEANS_SQL, _modes_sql
+from riskloom.plans.store import job_dir
 from riskloom.plans.training import DetectorTraining
-from riskloom.session import scratch_path
 from riskloom.sources.tables import NUMERIC_COLUMNS, Tables
 
 
@@ -58,14 +58,14 @@ def impute_constants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def audit_snapshot(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """The run date's un-encoded categorical modes, written partitioned by day."""
+    """The run date's un-encoded categorical modes, written partitioned by day; a rerun replaces only that day."""
     t = Tables(spark, base_dir)
     day = schedule.run_date
     modes = ses.category_modes(t.session_categorical.where(ts_on_days("date", day, day)))
-    path = scratch_path(spark, "audit_snapshot")
-    modes.write.mode("overwrite").partitionBy("day").parquet(path)
+    path = job_dir(spark, "audit_snapshot", base_dir, ["session_categorical"], {})
+    modes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
     back = spark.read.schema(modes.schema).parquet(path)
-    return back.select("key", "sessionid", F.col("day").cast("date"), *[f"cat_feat{i}" for i in range(1, 28)])
+    return back.where(F.col("day") == F.lit(as_date(day))).select("key", "sessionid", F.col("day").cast("date"), *[f"cat_feat{i}" for i in range(1, 28)])
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from riskloom.operators import labels as lab
 from riskloom.operators import risk as rk
 from riskloom.plans.schedule import DEFAULT_SCHEDULE, Schedule
-from riskloom.plans.store import is_complete, job_dir, mark_complete
+from riskloom.plans.store import is_complete, job_dir, mark_complete, mark_incomplete
 from riskloom.session import scratch_path
 from riskloom.sources.tables import SIGNUP_CATEGORICALS, Tables
 
@@ -129,6 +129,7 @@ def build_risk_table(spark: SparkSession, base_dir: str, schedule: Schedule = DE
                              {"schedule": dataclasses.asdict(schedule), "params": dataclasses.asdict(params)})
     if not replace and is_complete(spark, out):
         return spark.read.schema(rk.RISK_SCHEMA).parquet(f"{out}/risk_table")
+    mark_incomplete(spark, out)
     build = RiskTableBuild(spark, base_dir, schedule, params)
     stats_path = f"{out}/value_stats"
     build.stats.write.mode("overwrite").partitionBy("variable").parquet(stats_path)
@@ -231,7 +232,7 @@ def risk_table_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_risk_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full risk-table job with its default window and parameters."""
-    return build_risk_table(spark, base_dir)
+    return build_risk_table(spark, base_dir, replace=True)
 
 
 # What each step returns, in DuckDB SQL over the raw tables (exact while the

@@ -1,9 +1,8 @@
 """Validated loads of the numeric and categorical feeds: a clean table and a quarantine.
 
-Every input row lands in exactly one of the two outputs. The clean tables
-are written partitioned by event day and export day, so a rerun for one
-export day replaces exactly the rows that export carried (dynamic partition
-overwrite), and late rows land under their own event day.
+Every input row lands in exactly one of the two outputs. Both are partitioned
+by export day, so a rerun for an export day replaces exactly the rows which that
+export carried, also where it now has none for one of the outputs.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions import day_of, key_of, nan_to_null, vector_tokens, with_vector
+from riskloom.session import list_files
 from riskloom.sources.tables import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, VECTOR_COLUMN, VECTOR_DIM
 
 NUMERIC_CLEAN = ["sessionid", "date", "day", "key", "export_date", *NUMERIC_COLUMNS, "vec"]
@@ -50,14 +50,27 @@ def split_categorical(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def write_clean(df: DataFrame, path: str) -> None:
-    """Append-safe rewrite: only the (day, export_date) partitions present in ``df`` are replaced."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("day", "export_date").parquet(path))
+def _export_files(spark: SparkSession, path: str) -> dict[str, list]:
+    """The files below ``path`` by partition folder."""
+    found: dict[str, list] = {}
+    for file in list_files(spark, path):
+        if "/export_date=" in file[0]:
+            found.setdefault(file[0].rsplit("/export_date=", 1)[1].split("/")[0], []).append(file)
+    return found
 
 
-def write_quarantine(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(path)
+def replace_exports(df: DataFrame, path: str, export_dates: list) -> None:
+    """Write ``df`` partitioned by export day, leaving no older row of ``export_dates`` in ``path``."""
+    spark = df.sparkSession
+    before = _export_files(spark, path)
+    (df.repartition("export_date", F.pmod(F.xxhash64("sessionid", "date"), F.lit(8)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(path))
+    after = _export_files(spark, path)
+    for date in export_dates:
+        folder = "__HIVE_DEFAULT_PARTITION__" if date is None else str(date)
+        if folder in before and before[folder] == after.get(folder):
+            (df.drop("export_date").limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(f"{path}/export_date={folder}"))
 
 
 def read_clean(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
@@ -69,5 +82,6 @@ def load_feed(raw: DataFrame, kind: str, clean_path: str, quarantine_path: str,
     if export_dates is not None:
         raw = raw.where(F.col("export_date").isin(list(export_dates)))
     good, bad = split_numeric(raw) if kind == "numeric" else split_categorical(raw)
-    write_clean(good, clean_path)
-    write_quarantine(bad, quarantine_path)
+    dates = [r.export_date for r in raw.select("export_date").distinct().collect()] + list(export_dates or [])
+    replace_exports(good, clean_path, dates)
+    replace_exports(bad, quarantine_path, dates)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import tempfile
 
@@ -24,6 +25,13 @@ def trained(spark, odd_dir):
     return run, run.model
 
 
+@pytest.fixture(scope="module")
+def alarmed(trained):
+    """The trained model with every cluster risky and no effective guardrail, so that sessions are flagged."""
+    _, model = trained
+    return dataclasses.replace(model, is_risky=[True] * len(model.centroids), guardrail=1e9)
+
+
 def test_encoder_history_laws(trained):
     run, _ = trained
     hist = run.encoder_fit[0]
@@ -83,8 +91,8 @@ def test_training_rows_embed_the_same_in_scoring(spark, odd_dir, trained):
         assert np.allclose(r.embedding, emb[r.key])
 
 
-def test_scores_and_action_list_laws(spark, odd_dir, trained):
-    _, model = trained
+def test_scores_and_action_list_laws(spark, odd_dir, alarmed):
+    model = alarmed
     scores = sc.score_days(spark, odd_dir, model, RUN).collect()
     risky = set(model.risky_clusters)
     for r in scores:
@@ -92,7 +100,7 @@ def test_scores_and_action_list_laws(spark, odd_dir, trained):
         assert r.selected == want
     out = tempfile.mkdtemp(prefix="daily-")
     listed = [r.customerid for r in sc.run_daily(spark, odd_dir, model, RUN, out).collect()]
-    assert len(listed) == len(set(listed))
+    assert listed and len(listed) == len(set(listed))
     con = duck(odd_dir)
     ok = {r[0] for r in con.execute(
         f"SELECT DISTINCT s.customerid FROM signups s JOIN session_numeric n ON s.sessionid = n.sessionid "
@@ -107,8 +115,8 @@ def test_scores_and_action_list_laws(spark, odd_dir, trained):
     assert not set(listed) & acted
 
 
-def test_backfill_equals_daily_runs_and_resumes(spark, odd_dir, trained):
-    _, model = trained
+def test_backfill_equals_daily_runs_and_resumes(spark, odd_dir, alarmed):
+    model = alarmed
     out = tempfile.mkdtemp(prefix="backfill-")
     first, last = "2025-10-27", "2025-10-30"
     sc.run_daily(spark, odd_dir, model, "2025-10-28", out)
@@ -119,7 +127,7 @@ def test_backfill_equals_daily_runs_and_resumes(spark, odd_dir, trained):
         alone = tempfile.mkdtemp(prefix="single-")
         single |= {(d, r.customerid) for r in sc.run_daily(spark, odd_dir, model, d, alone).collect()}
         d += dt.timedelta(days=1)
-    assert rows == single
+    assert rows and rows == single
     counts = {r.run_date: r for r in sc.flag_counts(spark, odd_dir, model, first, last).collect()}
     assert len(counts) == 4
     for d, r in counts.items():
@@ -127,6 +135,20 @@ def test_backfill_equals_daily_runs_and_resumes(spark, odd_dir, trained):
         assert r.listed == sum(1 for day, _ in rows if day == d)
 
 
+def test_a_rerun_leaves_earlier_results_readable(spark, odd_dir, trained, alarmed, monkeypatch):
+    out = tempfile.mkdtemp(prefix="rerun-")
+    first = sc.run_daily(spark, odd_dir, alarmed, RUN, out)
+    before = sorted(first.collect())
+    monkeypatch.setattr(sc, "mark_complete", None)
+    with pytest.raises(TypeError):  # a run that dies before it ends
+        sc.run_daily(spark, odd_dir, alarmed, RUN, out)
+    monkeypatch.undo()
+    assert before and sorted(sc.read_action_list(spark, out, RUN).collect()) == before
+    none = dataclasses.replace(alarmed, is_risky=[False] * len(alarmed.centroids))
+    assert sc.run_daily(spark, odd_dir, none, RUN, out).count() == 0
+    assert sorted(first.collect()) == before and sc.read_flagged(spark, out, RUN).count() == 0
+
+
 def test_no_risky_training_keys_fails(spark, odd_dir):
     from riskloom.operators import clusters as cl
     empty = spark.createDataFrame([], "key string, embedding array<double>")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.functions import with_vector
 from riskloom.plans import ingest as jobs
 from riskloom.sources import csv_shards as csv
+from riskloom.sources import feeds
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -68,3 +71,25 @@ def test_repeated_or_empty_header_names_do_not_fail(spark):
     lines = spark.createDataFrame(rows, "shard string, line_no int, line string")
     got = csv.scan_dated_shards(lines, "cat_feat_daily_", "2025-10-30").collect()
     assert [(r.sessionid, r.cat_feat1, r.cat_feat2) for r in got] == [("s9", "first", None)]
+
+
+def test_a_corrected_export_leaves_no_old_rows(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(f"{small_dir}/session_categorical.parquet").where("sessionid is not null and date is not null")
+    day, other = [r.export_date for r in raw.select("export_date").distinct().orderBy("export_date").limit(2).collect()]
+    raw = raw.where(F.col("export_date").isin(day, other))
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    count = lambda path, date: spark.read.parquet(path).where(F.col("export_date") == date).count()
+    feeds.load_feed(raw, "categorical", clean, quarantine)
+    n, rest = count(clean, day), count(clean, other)
+    assert n and rest
+    none = raw.where(F.col("export_date") == day).withColumn("sessionid", F.lit(None).cast("string"))
+    feeds.load_feed(none, "categorical", clean, quarantine)
+    assert (count(clean, day), count(quarantine, day), count(clean, other)) == (0, n, rest)
+    feeds.load_feed(raw.where(F.col("export_date") == day), "categorical", clean, quarantine)
+    assert (count(clean, day), count(quarantine, day), count(clean, other)) == (n, 0, rest)
+
+
+def test_only_decimal_numbers_are_numbers(spark):
+    row = spark.createDataFrame([("1 1d 2f 0x1p3 nan -2.5e1  .5 x", )], "v string")
+    got = with_vector(row, "v", "vec", 9).first().vec
+    assert got == [1.0, None, None, None, None, -25.0, None, 0.5, None]

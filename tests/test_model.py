@@ -64,7 +64,7 @@ def test_radius_worked_case_and_approx(spark):
     df = _assigned(spark, rows)
     purity = spark.createDataFrame([(0, 0.3)], "cluster int, purity double")
     assert cl.cluster_radius(df, purity).first().radius == pytest.approx(1.9)
-    assert cl.cluster_radius_approx(df, purity).first().radius == pytest.approx(1.9)
+    assert cl.cluster_radius_approx(df, purity).first().radius in (1.0, 2.0)
 
 
 def test_radius_approx_large_cluster_within_rank_bound(spark):
@@ -73,7 +73,7 @@ def test_radius_approx_large_cluster_within_rank_bound(spark):
                                F.lit(1).alias("tag"), F.lit(0).alias("cluster"),
                                (F.col("id") * 1.0).alias("distance"))
     purity = spark.createDataFrame([(0, 0.37)], "cluster int, purity double")
-    r = cl.cluster_radius_approx(df, purity, exact_below=10).first().radius
+    r = cl.cluster_radius_approx(df, purity).first().radius
     h = (n - 1) * 0.37
     assert math.floor(h - 0.01 * n) <= r <= math.ceil(h + 0.01 * n)
     assert cl.cluster_radius(df, purity).first().radius == pytest.approx(h)
