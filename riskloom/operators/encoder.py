@@ -83,6 +83,20 @@ def forward(w: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return np.maximum(h @ w["w2"] + w["b2"], 0.0)
 
 
+def embed_rows(w: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """What :func:`forward` gives, to the last digit the same for a row whatever rows are beside it.
+
+    A matrix product adds up in an order that depends on the batch's size;
+    here the columns are added one after another.
+    """
+    for layer in ("1", "2"):
+        total = np.tile(w["b" + layer], (len(x), 1))
+        for j, weights in enumerate(w["w" + layer]):
+            total += x[:, j:j + 1] * weights
+        x = np.maximum(total, 0.0)
+    return x
+
+
 def batch_loss(z: np.ndarray, y: np.ndarray, temperature: float = 0.2) -> tuple[float, np.ndarray]:
     """Contrastive loss of one batch and its gradient with respect to ``z``."""
     norms = np.linalg.norm(z, axis=1)
@@ -237,7 +251,7 @@ def embed_frame(df: DataFrame, weights: dict[str, np.ndarray], features: str = "
                 continue
             x = np.stack(pdf[features].to_numpy()).astype(float)
             out = pdf[keep].copy()
-            out["embedding"] = list(forward(w, x))
+            out["embedding"] = list(embed_rows(w, x))
             yield out
 
     return df.select(*keep, features).mapInPandas(run, schema)

@@ -22,7 +22,7 @@ def _unit_draw(seed: int, cols: list[str], copy: str) -> F.Column:
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
 
 
-def sample_rows(df: DataFrame, n: int = 1_000_000, seed: int = 20230301,
+def sample_rows(df: DataFrame, n: int = 1_000_000, seed: int = 17,
                 copies_per_chunk: int = 4096, buckets: int = 10_000) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniform without replacement, repeatable.
 

@@ -37,7 +37,7 @@ NESTED_SCHEMA = T.StructType([
 @dataclasses.dataclass(frozen=True)
 class RiskParams:
     sample_size: int = 1_000_000
-    seed: int = 20230301
+    seed: int = 17
     variables: tuple[str, ...] = tuple(SIGNUP_CATEGORICALS)
     label: str = "tag"
     min_count: int = 5

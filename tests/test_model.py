@@ -160,3 +160,14 @@ def test_global_index_is_exact_over_partitions(spark):
     got = sorted(cl.with_global_index(df, ["cluster", "distance"]).collect(), key=lambda r: r._idx)
     assert [r._idx for r in got] == list(range(len(rows)))
     assert [(r.cluster, r.distance) for r in got] == sorted(rows)
+
+
+def test_an_embedding_does_not_depend_on_its_batch():
+    rng = np.random.default_rng(3)
+    w = {"w1": rng.normal(size=(163, 64)), "b1": rng.normal(size=64), "w2": rng.normal(size=(64, 16)), "b2": rng.normal(size=16)}
+    x = rng.normal(size=(700, 163))
+    together = enc.embed_rows(w, x)
+    assert np.allclose(together, enc.forward(w, x))
+    for i in (0, 1, 350, 699):
+        assert (enc.embed_rows(w, x[i:i + 1])[0] == together[i]).all()
+    assert (enc.embed_rows(w, x[5:38]) == together[5:38]).all()
