@@ -171,3 +171,14 @@ def test_an_embedding_does_not_depend_on_its_batch():
     for i in (0, 1, 350, 699):
         assert (enc.embed_rows(w, x[i:i + 1])[0] == together[i]).all()
     assert (enc.embed_rows(w, x[5:38]) == together[5:38]).all()
+
+
+def test_radius_approx_keeps_its_rank_bound_in_small_clusters(spark):
+    sizes = range(1, 201, 7)
+    rows = [(f"k{n}-{i}", 1, n, float(i)) for n in sizes for i in range(n)]
+    purity = spark.createDataFrame([(n, (n * 37 % 100) / 100) for n in sizes], "cluster int, purity double")
+    found = cl.cluster_radius_approx(_assigned(spark, rows), purity).collect()
+    assert len(found) == len(sizes)
+    for r in found:
+        h = (r.n - 1) * r.purity
+        assert math.floor(h - 0.01 * r.n) <= r.radius <= math.ceil(h + 0.01 * r.n)
