@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import nearest_center
@@ -101,6 +101,27 @@ def confusion_table(assigned: DataFrame, purity: DataFrame, label: str = "tag")
     return one.select(F.inline(rows))
 
 
+def holdout_report(scored: DataFrame, clusters: DataFrame, neg_weight: float = 6.0) -> DataFrame:
+    """Precision and recall of each cluster on each hold-out.
+
+    ``scored`` has a row per labelled key: holdout, tag, cluster and whether the
+    detector ``selected`` it. ``clusters`` lists every (holdout, cluster,
+    is_risky) to report, with keys or without. Precision weighs a wrongly
+    selected key ``neg_weight`` times and is NULL where nothing is selected;
+    recall is a cluster's share of all risky keys of the hold-out, NULL if there
+    are none.
+    """
+    found = scored.groupBy("holdout", "cluster").agg(*(
+        F.count_if((F.col("tag") == tag) & test).alias(name) for name, tag, test in (
+            ("pos", 1, F.lit(True)), ("neg", 0, F.lit(True)),
+            ("flagged_pos", 1, F.col("selected")), ("flagged_neg", 0, F.col("selected")))))
+    rows = clusters.join(found, ["holdout", "cluster"], "left").na.fill(0)
+    risky_keys = F.sum("pos").over(Window.partitionBy("holdout"))
+    return rows.select("holdout", "cluster", "is_risky", "pos", "neg", "flagged_pos", "flagged_neg",
+                       F.try_divide("flagged_pos", F.col("flagged_pos") + neg_weight * F.col("flagged_neg")).alias("precision"),
+                       F.try_divide("flagged_pos", risky_keys).alias("recall"))
+
+
 def select_risky(assigned: DataFrame, risky_clusters: list[int], guardrail: float | None) -> DataFrame:
     """Rows whose cluster is risky and whose distance is within the guardrail (inclusive)."""
     if guardrail is None or not risky_clusters:

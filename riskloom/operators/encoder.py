@@ -179,13 +179,14 @@ def shard_rows(train: DataFrame, n_rows: int, cfg: EncoderConfig) -> DataFrame:
     """Training rows hashed once into bounded shards, each shard whole in one partition.
 
     The shard count comes from the row count, never from the cores, so the
-    result does not depend on the cluster. The caller persists the frame: every
-    epoch then trains on the resident shards with no shuffle of training rows.
+    result does not depend on the cluster, and every partition holds one shard.
+    The caller persists the frame: every epoch then trains on the resident
+    shards with no shuffle of training rows.
     """
     n_shards = max(1, math.ceil(n_rows / cfg.shard_rows))
     df = train.select("key", "features", "tag",
                       F.pmod(F.xxhash64(F.lit(cfg.seed), F.col("key")), F.lit(n_shards)).cast("int").alias("_shard"))
-    return df.repartition(n_shards, "_shard")
+    return df.repartitionById(n_shards, "_shard")
 
 
 def _weighted(out: dict) -> dict:

@@ -218,6 +218,29 @@ class RiskLookup:
         return F.try_element_at(self._map(variable), value).isNotNull()
 
 
+def risk_table_drift(table: DataFrame, stats: DataFrame, modes: DataFrame) -> DataFrame:
+    """How far the values of ``modes`` have moved from the ``stats`` that the table was learned from.
+
+    Each retained value is a group, and all others together are one. ``drift``
+    is half the sum of the groups' absolute differences in share, between 0
+    (alike) and 1 (nothing in common); NULL without any modes. NULL counts as ''.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("variable"), F.coalesce(F.col(c), F.lit("")).alias("value"))
+                      for c in modes.columns if c.startswith("cat_feat")])
+    seen = modes.select(F.inline(pairs)).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("keys"))
+    none = F.lit(0).cast("bigint")
+    values = (stats.where(~F.col("is_unseen")).select("variable", "value", F.col("counts").alias("sample"), none.alias("keys"))
+              .unionByName(seen.withColumn("sample", none)).join(table.select("variable").distinct(), "variable", "left_semi"))
+    retained = table.where(~F.col("is_unseen")).select("variable", "value", F.lit(True).alias("retained"))
+    counts = values.join(retained, ["variable", "value"], "left").groupBy(
+        "variable", F.when(F.col("retained"), F.col("value")).alias("group")).agg(
+        F.sum("sample").alias("sample"), F.sum("keys").alias("keys"))
+    total = lambda c: F.sum(c).over(Window.partitionBy("variable"))
+    moved = F.abs(F.try_divide("keys", total("keys")) - F.try_divide("sample", total("sample")))
+    return counts.withColumn("moved", moved).groupBy("variable").agg(
+        F.sum("sample").alias("sample_rows"), F.sum("keys").alias("keys"), (F.sum("moved") / 2).alias("drift"))
+
+
 def encode_categories(modes: DataFrame, lookup: RiskLookup, keep: list[str] | None = None) -> DataFrame:
     """Replace each risk-table variable's mode by its rate; other values get the prior."""
     keep = ["key"] if keep is None else keep

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from riskloom.functions import as_date, ts_on_days
 from riskloom.operators import features as ft
 from riskloom.operators import sessions as ses
-from riskloom.plans.risk import _VALUE_STATS_BODY, risk_lookup
+from riskloom.operators.risk import risk_table_drift as drift_of
+from riskloom.plans.risk import _VALUE_STATS_BODY, build_risk_table, read_value_stats, risk_lookup, risk_table_dir
 from riskloom.plans.schedule import DEFAULT_SCHEDULE, Schedule
 from riskloom.plans.sessions import SESSION_CATEGORY_MODES_SQL, SESSION_NUMERIC_MEANS_SQL, _modes_sql
 from riskloom.plans.store import job_dir
 from riskloom.plans.training import DetectorTraining
-from riskloom.sources.tables import NUMERIC_COLUMNS, Tables
+from riskloom.sources.tables import NUMERIC_COLUMNS, SIGNUP_CATEGORICALS, Tables
 
 
 def risk_encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,6 +122,14 @@ def unseen_value_share(spark: SparkSession, base_dir: str, schedule: Schedule =
     return out.withColumn("share", F.try_divide(F.col("fallback_keys").cast("double"), F.col("keys")))
 
 
+def risk_table_drift(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
+    """Per risk-table variable, how far the run date's values have moved from the table's sample, to know when to relearn it."""
+    table = build_risk_table(spark, base_dir, schedule)
+    day = schedule.run_date
+    modes = ses.category_modes(Tables(spark, base_dir).session_categorical.where(ts_on_days("date", day, day)), SIGNUP_CATEGORICALS)
+    return drift_of(table, read_value_stats(spark, risk_table_dir(spark, base_dir, schedule)), modes)
+
+
 # DuckDB statements for the deterministic feature jobs.
 _ENC_BODY = f"""{_VALUE_STATS_BODY},
 modes AS ({SESSION_CATEGORY_MODES_SQL}),
@@ -200,3 +209,16 @@ SELECT sc.variable, COUNT(u.value) AS keys,
        END AS share
 FROM sc LEFT JOIN uv AS u ON u.variable = sc.variable WHERE sc.kept GROUP BY sc.variable
 """
+
+RISK_TABLE_DRIFT_SQL = f"""WITH {_VALUE_STATS_BODY},
+modes AS ({_modes_sql("AND CAST(date AS DATE) = DATE '2025-10-30'")}),
+ru AS ({" UNION ALL ".join(f"SELECT 'cat_feat{i}' AS variable, COALESCE(cat_feat{i}, '') AS value FROM modes" for i in range(1, 6))}),
+kept AS (SELECT variable, value FROM rt WHERE NOT is_unseen),
+g AS (SELECT u.variable, kept.value, 1 AS s, 0 AS k FROM u LEFT JOIN kept USING (variable, value)
+      UNION ALL SELECT ru.variable, kept.value, 0, 1 FROM ru LEFT JOIN kept USING (variable, value)),
+n AS (SELECT variable, value, SUM(s) AS s, SUM(k) AS k FROM g WHERE variable IN (SELECT variable FROM sc WHERE kept) GROUP BY ALL),
+t AS (SELECT variable, SUM(s) AS sample_rows, SUM(k) AS keys FROM n GROUP BY variable)
+SELECT variable, CAST(sample_rows AS BIGINT) AS sample_rows, CAST(keys AS BIGINT) AS keys,
+       CASE WHEN keys > 0 THEN SUM(abs(k / keys - s / sample_rows)) / 2 END AS drift
+FROM n JOIN t USING (variable) GROUP BY variable, sample_rows, keys
+"""

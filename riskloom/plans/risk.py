@@ -114,6 +114,18 @@ class RiskTableBuild:
         return rk.risk_table(self.representative, self.stats)
 
 
+def risk_table_dir(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE,
+                   params: RiskParams = RiskParams()) -> str:
+    """Where :func:`build_risk_table` writes unless told otherwise."""
+    return job_dir(spark, "risk_table", base_dir, RISK_INPUTS,
+                   {"schedule": dataclasses.asdict(schedule), "params": dataclasses.asdict(params)})
+
+
+def read_value_stats(spark: SparkSession, out: str) -> DataFrame:
+    stats = spark.read.parquet(f"{out}/value_stats")
+    return stats.select(*[F.col(f.name).cast(f.dataType) for f in rk.STATS_SCHEMA])
+
+
 def build_risk_table(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE,
                      params: RiskParams = RiskParams(), out_dir: str | None = None,
                      replace: bool = False) -> DataFrame:
@@ -125,16 +137,13 @@ def build_risk_table(spark: SparkSession, base_dir: str, schedule: Schedule = DE
     complete output for the same inputs is reused unless ``replace``; a rerun
     overwrites the folder.
     """
-    out = out_dir or job_dir(spark, "risk_table", base_dir, RISK_INPUTS,
-                             {"schedule": dataclasses.asdict(schedule), "params": dataclasses.asdict(params)})
+    out = out_dir or risk_table_dir(spark, base_dir, schedule, params)
     if not replace and is_complete(spark, out):
         return spark.read.schema(rk.RISK_SCHEMA).parquet(f"{out}/risk_table")
     mark_incomplete(spark, out)
     build = RiskTableBuild(spark, base_dir, schedule, params)
-    stats_path = f"{out}/value_stats"
-    build.stats.write.mode("overwrite").partitionBy("variable").parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
-    stats = stats.select(*[F.col(f.name).cast(f.dataType) for f in rk.STATS_SCHEMA])
+    build.stats.write.mode("overwrite").partitionBy("variable").parquet(f"{out}/value_stats")
+    stats = read_value_stats(spark, out)
     screen = rk.screen_flat_variables(stats, params.flat_pct)
     rep = rk.representative_values(
         rk.top_frequent_values(stats, screen, params.top_n_frequency),

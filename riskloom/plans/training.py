@@ -33,7 +33,8 @@ from riskloom.session import read_text, write_text
 from riskloom.sources.model_store import DetectorModel, load_model, save_model
 from riskloom.sources.tables import Tables
 
-TRAIN_INPUTS = ["session_numeric", "session_categorical", "session_tags", *RISK_INPUTS]
+FEEDS = ("session_numeric", "session_categorical", "session_tags")
+TRAIN_INPUTS = [*FEEDS, *RISK_INPUTS]
 
 # Models already read in this process, by folder. Model folders are named by a
 # fingerprint of their inputs and parameters and never change once complete.
@@ -53,13 +54,17 @@ class DetectorParams:
 
 
 class DetectorTraining:
-    """One training run over a data folder; every step is computed once and written."""
+    """One training run over a data folder; every step is computed once and written.
+
+    ``feeds`` names the tables with the numeric, categorical and label rows.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE,
-                 params: DetectorParams = DetectorParams(), work_dir: str | None = None):
+                 params: DetectorParams = DetectorParams(), work_dir: str | None = None,
+                 feeds: tuple[str, str, str] = FEEDS):
         self.spark, self.base_dir, self.schedule, self.params = spark, base_dir, schedule, params
-        self.tables = Tables(spark, base_dir)
-        self.work = work_dir or job_dir(spark, "detector", base_dir, TRAIN_INPUTS,
+        self.tables = Tables(spark, base_dir, dict(zip(FEEDS, feeds)))
+        self.work = work_dir or job_dir(spark, "detector", base_dir, [*feeds, *RISK_INPUTS],
                                         {"schedule": dataclasses.asdict(schedule),
                                          "params": dataclasses.asdict(params)})
 
@@ -82,24 +87,21 @@ class DetectorTraining:
     def spec(self) -> list[tuple[int, str, str]]:
         return ft.feature_spec(self.lookup.variables)
 
-    @cached_property
-    def training_set(self) -> DataFrame:
+    def labelled_features(self, first: str, last: str) -> DataFrame:
+        """key, sessionid, day, tag, split and raw (unscaled) features of the labelled session-days in [first, last]."""
         t = self.tables
-        return self._table("training_set", lambda: ft.training_set(
-            t.session_tags, t.session_numeric, t.session_categorical, self.lookup,
-            self.schedule.train_start, self.schedule.train_end))
+        rows = ft.training_set(t.session_tags, t.session_numeric, t.session_categorical, self.lookup, first, last)
+        return ft.split_keys(ft.select_features(rows, self.spec, keep=["key", "sessionid", "day", "tag"]),
+                             self.params.split_seed, self.params.test_share)
 
     @cached_property
-    def split(self) -> DataFrame:
-        return ft.split_keys(self.training_set.select("key"), self.params.split_seed, self.params.test_share)
+    def features(self) -> DataFrame:
+        """The training window's rows, the one wide table that a run writes; scaling happens on read."""
+        return self._table("features", lambda: self.labelled_features(self.schedule.train_start, self.schedule.train_end))
 
     @cached_property
-    def features(self) -> DataFrame:
-        """key, sessionid, day, tag, split and raw (unscaled) features."""
-        def build():
-            f = ft.select_features(self.training_set, self.spec, keep=["key", "sessionid", "day", "tag"])
-            return f.join(self.split, "key")
-        return self._table("features", build)
+    def split(self) -> DataFrame:
+        return self.features.select("key", "split")
 
     @cached_property
     def scaler(self) -> DataFrame:
@@ -110,11 +112,8 @@ class DetectorTraining:
         rows = sorted((r.position, r["min"], r["max"]) for r in self.scaler.collect())
         return [r[1] for r in rows], [r[2] for r in rows]
 
-    @cached_property
-    def scaled(self) -> DataFrame:
-        mins, maxs = self.bounds
-        return self._table("scaled", lambda: self.features.select(
-            "key", "sessionid", "day", "tag", "split", ft.scale_expr("features", mins, maxs).alias("features")))
+    def scaled(self, features: DataFrame) -> DataFrame:
+        return features.withColumn("features", ft.scale_expr("features", *self.bounds))
 
     # Encoder training, one Spark job per epoch, resumable.
 
@@ -125,10 +124,14 @@ class DetectorTraining:
         text = read_text(self.spark, self._epoch_path(epoch))
         return json.loads(text) if text else None
 
-    def fit_encoder(self) -> tuple[list[tuple[int, float]], dict[str, np.ndarray]]:
-        """Train (or resume) the encoder; returns per-epoch losses and the best epoch's weights."""
+    def fit_encoder(self) -> tuple[list[tuple[int, float, bool]], dict[str, np.ndarray]]:
+        """Train (or resume) the encoder; returns (epoch, loss, improved) per epoch and the best epoch's weights.
+
+        An epoch improves on the latest improving one if its loss is lower by
+        more than ``min_delta``; the last epoch that did is the best.
+        """
         cfg = self.params.encoder
-        train = self.scaled.where(F.col("split") == "train").select("key", "features", "tag")
+        train = self.scaled(self.features.where(F.col("split") == "train")).select("key", "features", "tag")
         n_rows = train.count()
         if n_rows == 0:
             raise ValueError("no training rows for the encoder")
@@ -136,7 +139,7 @@ class DetectorTraining:
         sharded = enc.shard_rows(train, n_rows, cfg).persist(StorageLevel.MEMORY_AND_DISK)
         flat = enc.flatten(enc.init_weights(d_in, cfg))
         state = enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0)
-        history: list[tuple[int, float]] = []
+        history: list[tuple[int, float, bool]] = []
         best_loss, best_params, wait = math.inf, flat, 0
         epoch = 1
         while epoch <= cfg.max_epochs:
@@ -150,13 +153,12 @@ class DetectorTraining:
                 loss = rec["loss"]
                 flat = np.asarray(rec["params"])
                 state = enc.AdamState(np.asarray(rec["m"]), np.asarray(rec["v"]), rec["t"])
-            history.append((epoch, loss))
-            if loss < best_loss - cfg.min_delta:
-                wait = 0
+            improved = loss < best_loss - cfg.min_delta
+            history.append((epoch, loss, improved))
+            if improved:
+                best_loss, best_params, wait = loss, flat, 0
             else:
                 wait += 1
-            if loss < best_loss:
-                best_loss, best_params = loss, flat
             if wait >= cfg.patience:
                 break
             epoch += 1
@@ -164,20 +166,21 @@ class DetectorTraining:
         return history, enc.unflatten(best_params, d_in, cfg)
 
     @cached_property
-    def encoder_fit(self) -> tuple[list[tuple[int, float]], dict[str, np.ndarray]]:
+    def encoder_fit(self) -> tuple[list[tuple[int, float, bool]], dict[str, np.ndarray]]:
         return self.fit_encoder()
 
     def history_frame(self) -> DataFrame:
         hist = self.encoder_fit[0]
-        best = min(hist, key=lambda e: (e[1], e[0]))[0]
-        return self.spark.createDataFrame([(e, float(lo), e == best) for e, lo in hist],
+        best = max(e for e, _, improved in hist if improved)
+        return self.spark.createDataFrame([(e, float(lo), e == best) for e, lo, _ in hist],
                                           "epoch int, loss double, best boolean")
 
     @cached_property
     def embedded(self) -> DataFrame:
-        weights = self.encoder_fit[1]
-        return self._table("embedded", lambda: enc.embed_frame(
-            self.scaled.select("key", "tag", "split", "features"), weights, keep=["key", "tag", "split"]))
+        return self._table("embedded", lambda: self.embed(self.features))
+
+    def embed(self, features: DataFrame) -> DataFrame:
+        return enc.embed_frame(self.scaled(features), self.encoder_fit[1], keep=["key", "tag", "split"])
 
     @cached_property
     def kmeans(self) -> tuple[list[list[float]], list[int]]:

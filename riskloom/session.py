@@ -78,6 +78,12 @@ def _file_system(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` from the root of its file system, without scheme and host."""
+    fs, hpath = _file_system(spark, path)
+    return fs.makeQualified(hpath).toUri().getPath()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _file_system(spark, path)
     return fs.exists(hpath)

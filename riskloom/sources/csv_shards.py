@@ -1,4 +1,4 @@
-"""CSV export shards stored one physical line per row.
+"""CSV export shards, from files or stored one physical line per row.
 
 Every line is parsed on its own with JVM-side regular expressions (comma
 separated, double-quote quoting with doubled quotes inside), so parsing
@@ -10,9 +10,11 @@ columns line up.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.functions import day_of, key_of
+from riskloom.session import absolute_path
 from riskloom.sources.tables import CATEGORICAL_COLUMNS
 
 # One field: a quoted field with doubled quotes inside, or an unquoted field
@@ -42,7 +44,7 @@ def _clean_quotes(fields) -> F.Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Each line with its shard's header, field count and class.
 
-    Headers are one row per shard and joined back by shard; AQE broadcasts
+    A shard's header is its line with ``line_no`` 1. Headers are one row per shard and joined back by shard; AQE broadcasts
     them, as the shard count is far below the line count.
     """
     parsed = lines.select("shard", "line_no", "line",
@@ -65,13 +67,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
                     cls.alias("line_class"))
 
 
-def kept_rows(classified: DataFrame, columns: list[str] = OUTPUT_COLUMNS) -> DataFrame:
+def kept_rows(classified: DataFrame, columns: list[str] = OUTPUT_COLUMNS, also: tuple[str, ...] = ()) -> DataFrame:
     """Rows of data and short lines with fields mapped to columns by header name."""
     kept = classified.where(F.col("line_class").isin("data", "short"))
     # First header position of each name (1-based; 0 when absent, which reads as NULL).
     cols = [F.get(F.col("_fields"), (F.array_position(F.col("_names"), c) - 1).cast("int")).alias(c)
             for c in columns]
-    return kept.select("shard", "line_no", *cols)
+    return kept.select("shard", "line_no", *also, *cols)
 
 
 def shard_selector(prefix: str, day: str) -> F.Column:
@@ -97,3 +99,38 @@ def quarantine(classified: DataFrame) -> DataFrame:
     """Skipped lines (not header, data or short) with their class."""
     return classified.where(~F.col("line_class").isin("header", "data", "short")).select(
         "shard", "line_no", "line", F.col("line_class").alias("reason"))
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(shard, line_no, line) of every text file below ``folder``; shard is the file's path from there.
+
+    Spark splits large files, so only a file's first line has a number, 1; the
+    others have 0. Both reads of the files below split them alike.
+    """
+    place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    root = absolute_path(spark, folder) + "/"
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+             .select(F.substring(path, F.locate(root, path) + len(root), F.length(path)).alias("shard"), place.alias("place"), F.col("value").alias("line")))
+    first = lines.where(F.col("place.block") == 0).groupBy("shard").agg(F.min("place").alias("first"))
+    return lines.join(first, "shard").select("shard", (F.col("place") == F.col("first")).cast("int").alias("line_no"), "line")
+
+
+def load_export_files(spark: SparkSession, folder: str, clean: str, quarantined: str) -> DataFrame:
+    """Load every CSV export file below ``folder``, whatever its header, into one typed table at ``clean``.
+
+    A row needs a sessionid and a date such as 2025-10-30 12:00:00, with a space
+    or T before the time and with or without a fraction. Other lines go to
+    ``quarantined`` as (shard, line, reason). Both outputs are replaced whole.
+    """
+    classified = classify_lines(read_lines(spark, folder))
+    written = F.col("_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$")
+    rows = kept_rows(classified, OUTPUT_COLUMNS, also=("line",)).withColumnRenamed("date", "_date").withColumn(
+        "date", F.when(written, F.col("_date").try_cast("timestamp_ntz")))
+    bad = F.when(F.col("sessionid").isNull(), "no_sessionid").when(F.col("date").isNull(), "bad_date")
+    unusable = rows.select("shard", "line", bad.alias("reason")).where(F.col("reason").isNotNull())
+    quarantine(classified).select("shard", "line", "reason").unionByName(unusable).write.mode("overwrite").parquet(quarantined)
+    (rows.where(bad.isNull()).withColumn("day", day_of("date"))
+     .select("shard", "sessionid", "date", "day", key_of("sessionid", "day").alias("key"), *CATEGORICAL_COLUMNS)
+     .write.mode("overwrite").parquet(clean))
+    return spark.read.parquet(clean)

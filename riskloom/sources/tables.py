@@ -63,13 +63,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the input tables of one data folder."""
+    """Lazy accessor for the input tables of one data folder.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    ``stored_as`` names the files of tables that are stored under another name.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str, stored_as: dict[str, str] | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.stored_as = stored_as or {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.base_dir, name)
+            path = table_path(self.base_dir, self.stored_as.get(name, name))
+            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
         raise AttributeError(name)

@@ -37,16 +37,36 @@ def test_encoder_history_laws(trained):
     hist = run.encoder_fit[0]
     cfg = run.params.encoder
     assert 1 <= len(hist) <= cfg.max_epochs
-    losses = [lo for _, lo in hist]
-    best, improved_at = float("inf"), 0
-    for e, lo in hist:
-        if lo < best - cfg.min_delta:
-            improved_at = e
-        best = min(best, lo)
+    mark, improved_at = float("inf"), 0
+    for e, lo, improved in hist:
+        assert improved == (lo < mark - cfg.min_delta)
+        if improved:
+            mark, improved_at = lo, e
     assert hist[-1][0] == cfg.max_epochs or hist[-1][0] == improved_at + cfg.patience
-    assert min(losses) < losses[0]
-    frame = {r.epoch: r.best for r in run.history_frame().collect()}
-    assert sum(frame.values()) == 1 and frame[int(np.argmin(losses)) + 1]
+    assert mark < hist[0][1]
+    assert [r.epoch for r in run.history_frame().collect() if r.best] == [improved_at]
+
+
+def test_small_gains_do_not_move_the_mark(spark, odd_dir, trained, monkeypatch):
+    run, _ = trained
+    # Made-up losses: the first and third epochs improve, the second and the last five gain too little.
+    losses = [1.0, 0.999, 0.9975] + [0.9956] * 5
+    monkeypatch.setattr(enc, "run_epoch", lambda sharded, flat, state, epoch, d_in, cfg: (losses[epoch - 1], flat + epoch, state))
+    again = DetectorTraining(spark, odd_dir, work_dir=tempfile.mkdtemp(prefix="detector-losses-"))
+    again.features = run.features
+    hist, weights = again.fit_encoder()
+    assert [e for e, _, improved in hist if improved] == [1, 3] and len(hist) == 8
+    start = enc.flatten(enc.init_weights(len(again.spec), again.params.encoder))
+    assert np.allclose(enc.flatten(weights), start + 1 + 2 + 3)
+
+
+def test_training_writes_one_wide_table_and_splits_without_a_join(spark, odd_dir, trained):
+    run, _ = trained
+    plan = run.labelled_features("2025-10-01", "2025-10-02")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # labels, means and categories
+    shards = enc.shard_rows(run.features, 40, dataclasses.replace(run.params.encoder, batch_size=5, shard_batches=1))
+    held = [sorted({r._shard for r in part}) for part in shards.select("_shard").rdd.glom().collect()]
+    assert held == [[i] for i in range(8)]
 
 
 def test_resume_after_stop_matches_uninterrupted(spark, odd_dir, trained, monkeypatch):
@@ -65,8 +85,8 @@ def test_resume_after_stop_matches_uninterrupted(spark, odd_dir, trained, monkey
         stopped.fit_encoder()
     monkeypatch.setattr(enc, "run_epoch", original)
     resumed = DetectorTraining(spark, odd_dir, work_dir=work).fit_encoder()
-    assert [e for e, _ in resumed[0]] == [e for e, _ in run.encoder_fit[0]]
-    assert np.allclose([lo for _, lo in resumed[0]], [lo for _, lo in run.encoder_fit[0]])
+    assert [e for e, *_ in resumed[0]] == [e for e, *_ in run.encoder_fit[0]]
+    assert np.allclose([x[1] for x in resumed[0]], [x[1] for x in run.encoder_fit[0]])
 
 
 def test_model_round_trip_scores_identically(spark, odd_dir, trained):
@@ -149,6 +169,19 @@ def test_a_rerun_leaves_earlier_results_readable(spark, odd_dir, trained, alarme
     assert sorted(first.collect()) == before and sc.read_flagged(spark, out, RUN).count() == 0
 
 
+def test_cluster_profile_counts_every_key(spark, odd_dir, alarmed):
+    scores = sc.score_days(spark, odd_dir, alarmed, RUN)
+    want = {}
+    for r in scores.collect():
+        want.setdefault(r.cluster, []).append(r.distance)
+    got = {r.cluster: r for r in sc.cluster_profile(scores, alarmed).collect()}
+    assert got.keys() == want.keys()
+    for cluster, distances in want.items():
+        r = got[cluster]
+        assert r.is_risky and r["keys"] == r.selected == len(distances)
+        assert r.max_distance == max(distances) and r.mean_distance == pytest.approx(np.mean(distances))
+
+
 def test_no_risky_training_keys_fails(spark, odd_dir):
     from riskloom.operators import clusters as cl
     empty = spark.createDataFrame([], "key string, embedding array<double>")

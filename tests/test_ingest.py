@@ -93,3 +93,31 @@ def test_only_decimal_numbers_are_numbers(spark):
     row = spark.createDataFrame([("1 1d 2f 0x1p3 nan -2.5e1  .5 x", )], "v string")
     got = with_vector(row, "v", "vec", 9).first().vec
     assert got == [1.0, None, None, None, None, -25.0, None, 0.5, None]
+
+
+def test_export_files_load_whatever_their_header_and_split(spark, tmp_path):
+    from riskloom.sources.csv_shards import load_export_files
+
+    # Made-up exports: reordered and missing columns, repeated headers, unusable lines.
+    one = ["date,SessionID,cat_feat2", *[f"2025-10-30 12:00:{i % 60:02d},s{i}, v{i} " for i in range(500)],
+           "date,SessionID,cat_feat2", "", "2025-10-30 12:00:00,,x", "2025-10-30,s1,x", '2025-10-30 12:00:00,"s,x']
+    two = ['cat_feat1,sessionid,date', '"a ""b"", c",s+1,2025-10-30T23:59:59.123456', "short,s2"]
+    for name, lines in {"a b+c.csv/part-0.csv": one, "files/x.csv": two, "empty.csv": []}.items():
+        path = tmp_path / "files" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("".join(line + "\n" for line in lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "100")
+    try:
+        rows = load_export_files(spark, str(tmp_path / "files"), str(tmp_path / "clean"), str(tmp_path / "bad")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    first = {r.sessionid: r for r in rows if r.shard == "a b+c.csv/part-0.csv"}
+    assert len(rows) == 501 and len(first) == 500 and first["s7"].cat_feat2 == " v7 " and first["s7"].cat_feat1 is None
+    other = next(r for r in rows if r.shard == "files/x.csv")
+    assert (other.sessionid, other.cat_feat1, other.key) == ("s+1", 'a "b", c', "s+1-2025-10-30")
+    assert other.date.microsecond == 123456
+    bad = sorted((r.shard, r.reason) for r in spark.read.parquet(str(tmp_path / "bad")).collect())
+    assert bad == [("a b+c.csv/part-0.csv", x) for x in ["bad_date", "bad_quote", "blank", "no_sessionid", "repeated_header"]] + [
+        ("files/x.csv", "bad_date")]

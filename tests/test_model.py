@@ -94,6 +94,16 @@ def test_guardrail_and_selection(spark):
     assert conf == {(0, False): 1, (0, True): 0, (1, False): 1, (1, True): 2}
 
 
+def test_holdout_report_worked_case(spark):
+    rows = [("a", 1, 0, True), ("a", 1, 0, True), ("a", 0, 0, True), ("a", 1, 1, False), ("b", 0, 1, False)]
+    scored = spark.createDataFrame(rows, "holdout string, tag int, cluster int, selected boolean")
+    clusters = spark.createDataFrame([(h, c, c == 0) for h in "ab" for c in range(3)], "holdout string, cluster int, is_risky boolean")
+    got = {(r.holdout, r.cluster): tuple(r)[3:] for r in cl.holdout_report(scored, clusters).collect()}
+    assert got == {("a", 0): (2, 1, 2, 1, 0.25, pytest.approx(2 / 3)), ("a", 1): (1, 0, 0, 0, None, 0.0),
+                   ("a", 2): (0, 0, 0, 0, None, 0.0), ("b", 0): (0, 0, 0, 0, None, None),
+                   ("b", 1): (0, 1, 0, 0, None, None), ("b", 2): (0, 0, 0, 0, None, None)}
+
+
 def test_kmeans_laws(spark):
     rng = np.random.default_rng(0)
     # Made-up points for the test: three separated groups plus repeated points.
