@@ -113,3 +113,9 @@ def nearest_center(point: Column, centers: list[list[float]], ids: list[int] | N
     cands = [F.struct(euclidean(point, c).alias("distance"), F.lit(int(i)).alias("cluster"))
              for i, c in zip(ids, centers)]
     return cands[0] if len(cands) == 1 else F.least(*cands)
+
+
+def row_digest(df) -> Column:
+    """SHA-256 of a row's values; NULLs are alike, NaNs too, and -0.0 is 0.0."""
+    texts = [(F.col(name) + 0.0 if kind == "double" else F.col(name)).cast("string").alias(name) for name, kind in df.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256))

@@ -130,14 +130,15 @@ def select_risky(assigned: DataFrame, risky_clusters: list[int], guardrail: floa
                           & (F.col("distance") <= F.lit(float(guardrail))))
 
 
-def with_global_index(df: DataFrame, order: list, name: str = "_idx") -> DataFrame:
+def with_global_index(df: DataFrame, order: list, name: str = "_idx", weight: str | None = None) -> DataFrame:
     """Rows sorted by ``order`` with their 0-based position in that order.
 
-    A range-partitioned sort tags each row with its partition and its offset
-    inside the partition; the sorted rows are written once below the shared
-    folder (so a retried task cannot reorder ties), then per-partition row
-    counts (one row per partition) give each partition's starting position.
-    Positions are exact and no task sees more than its own partition.
+    With a ``weight`` column, a row counts that many times: its position is the
+    weight of all rows before it. A range-partitioned sort tags each row with its
+    partition and its offset inside the partition; the sorted rows are written
+    once below the shared folder (so a retried task cannot reorder ties), then
+    per-partition totals (one row per partition) give each partition's starting
+    position. Positions are exact and no task sees more than its own partition.
     """
     from riskloom.session import scratch_path
 
@@ -148,39 +149,40 @@ def with_global_index(df: DataFrame, order: list, name: str = "_idx") -> DataFra
     path = scratch_path(spark, "ranked")
     tagged.write.parquet(path)
     tagged = spark.read.parquet(path)
-    counts = sorted((r["_part"], r["n"]) for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    starts, acc = [], 0
-    for part, n in counts:
-        starts.append((part, acc))
-        acc += n
-    if not starts:
-        return tagged.select(*df.columns, F.lit(0).cast("long").alias(name))
-    offset = F.create_map(*[x for part, st in starts for x in (F.lit(int(part)), F.lit(int(st)))])
-    return tagged.select(*df.columns, (F.element_at(offset, F.col("_part")) + F.col("_row")).alias(name))
+    counted = F.lit(1) if weight is None else F.col(weight)
+    starts, total = [], 0
+    for part, n in sorted(tuple(r) for r in tagged.groupBy("_part").agg(F.sum(counted)).collect()):
+        starts.append((part, total))
+        total += n
+    before = F.col("_row")
+    if weight is not None:
+        earlier = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+        before = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    offsets = spark.createDataFrame(starts, "_part bigint, _start bigint")
+    return tagged.withColumn("_before", before).join(F.broadcast(offsets), "_part").select(
+        *df.columns, (F.col("_start") + F.col("_before")).alias(name))
 
 
 def cluster_radius(assigned: DataFrame, purity: DataFrame) -> DataFrame:
     """Per cluster, the distance percentile at the cluster's own purity (linear interpolation).
 
     With the cluster's distances sorted as d_0..d_{n-1} and h = (n-1) * purity,
-    the radius is d_floor(h) + (h - floor(h)) (d_ceil(h) - d_floor(h)). Ranks
-    come from one global sort, so a large cluster is spread over many tasks.
+    the radius is d_floor(h) + (h - floor(h)) (d_ceil(h) - d_floor(h)). Equal
+    distances are counted first and ranked together by one global sort, so
+    neither a large cluster nor a frequent distance burdens one task.
     """
-    counts = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    ranked = with_global_index(assigned.select("cluster", "distance"), ["cluster", "distance"])
-    starts = ranked.groupBy("cluster").agg(F.min("_idx").alias("_start"))
-    info = (counts.join(purity.select("cluster", "purity"), "cluster")
-            .withColumn("_h", (F.col("n") - 1) * F.col("purity"))
-            .withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h")))
-    r = ranked.join(starts, "cluster").withColumn("_rank", F.col("_idx") - F.col("_start"))
-    picks = r.join(info.select("cluster", "_lo", "_hi"), "cluster").where(
-        (F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-    vals = picks.groupBy("cluster").agg(
-        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("distance"))).alias("_dlo"),
-        F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("distance"))).alias("_dhi"))
-    out = info.join(vals, "cluster")
+    levels = assigned.groupBy("cluster", "distance").agg(F.count(F.lit(1)).alias("_same"))
+    ranked = with_global_index(levels, ["cluster", "distance"], weight="_same")
+    h = (F.col("n") - 1) * F.col("purity")
+    info = (ranked.groupBy("cluster").agg(F.min("_idx").alias("_first"), F.sum("_same").alias("n"))
+            .join(purity.select("cluster", "purity"), "cluster")
+            .withColumns({"_h": h, "_lo": F.floor(h), "_hi": F.ceil(h)}))
+    rank = F.col("_idx") - F.col("_first")
+    at = lambda place: F.max(F.when((rank <= F.col(place)) & (F.col(place) < rank + F.col("_same")), F.col("distance")))
+    found = ranked.join(F.broadcast(info), "cluster").groupBy("cluster", "n", "purity", "_h", "_lo").agg(
+        at("_lo").alias("_dlo"), at("_hi").alias("_dhi"))
     radius = F.col("_dlo") + (F.col("_h") - F.col("_lo")) * (F.col("_dhi") - F.col("_dlo"))
-    return out.select(F.col("cluster").cast("int"), F.col("n").cast("bigint"), "purity", radius.alias("radius"))
+    return found.select(F.col("cluster").cast("int"), F.col("n").cast("bigint"), "purity", radius.alias("radius"))
 
 
 def cluster_radius_approx(assigned: DataFrame, purity: DataFrame, rel_rank_error: float = 0.01) -> DataFrame:
@@ -198,14 +200,15 @@ def cluster_radius_approx(assigned: DataFrame, purity: DataFrame, rel_rank_error
         F.col("cluster").cast("int"), F.col("n").cast("bigint"), "purity", radius.alias("radius"))
 
 
-def silhouette(points: DataFrame, k_clusters: int, point: str = "embedding", cluster: str = "cluster",
-               key: str = "key", block_rows: int = 4096) -> DataFrame:
-    """Mean silhouette of a clustering with Euclidean distances; one row (points, silhouette).
+def silhouettes(points: DataFrame, clusterings: list[str], point: str = "embedding", key: str = "key",
+                block_rows: int = 4096) -> DataFrame:
+    """(clustering, points, silhouette): mean silhouette of each clustering with Euclidean distances.
 
-    For a point, a is the mean distance to the other points of its cluster and
-    b the smallest mean distance to another cluster's points; a point alone in
-    its cluster scores 0. The n^2 distances are computed block against block:
-    points are hashed into blocks of about ``block_rows``, each (block a,
+    ``clusterings`` name the columns with cluster numbers. For a point, a is the
+    mean distance to the other points of its cluster and b the smallest mean
+    distance to another cluster's points; a point alone in its cluster scores 0.
+    The n^2 distances are computed once for all clusterings, block against
+    block: points are hashed into blocks of about ``block_rows``, each (block a,
     block b) group holds just those two blocks and emits, per point of a, its
     distance sums to each cluster's points in b. No task holds more than two
     blocks and no pair of points becomes a row.
@@ -216,41 +219,62 @@ def silhouette(points: DataFrame, k_clusters: int, point: str = "embedding", clu
     from riskloom.session import ship_package
 
     ship_package(points.sparkSession)
-    n = points.count()
-    n_blocks = max(1, math.ceil(n / block_rows))
-    p = points.select(F.col(key).alias("_k"), F.col(cluster).cast("int").alias("_c"), F.col(point).alias("_p"),
-                      F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int").alias("_blk"))
+    n_blocks = max(1, math.ceil(points.count() / block_rows))
+    p = points.select(F.col(key).alias("_k"), F.array(*[F.col(c).cast("int") for c in clusterings]).alias("_c"),
+                      F.col(point).alias("_p"), F.pmod(F.xxhash64(F.col(key)), F.lit(n_blocks)).cast("int").alias("_blk"))
+    counted = {(r.pos, r.col): r["count"] for r in p.select(F.posexplode("_c")).groupBy("pos", "col").count().collect()}
+    sizes = [[counted.get((i, c), 0) for c in range(1 + max((c for j, c in counted if j == i), default=-1))]
+             for i in range(len(clusterings))]
+    offsets = np.cumsum([0, *map(len, sizes)])
+    width = int(offsets[-1])
     every = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
     left = p.select("_k", "_c", "_p", F.col("_blk").alias("a"), every.alias("b"))
     right = p.select(F.col("_c").alias("_rc"), F.col("_p").alias("_rp"), every.alias("a"), F.col("_blk").alias("b"))
-    kk = int(k_clusters)
-
-    def sums(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if len(lpdf) == 0 or len(rpdf) == 0:
-            return pd.DataFrame({"_k": pd.Series([], dtype=str), "_c": pd.Series([], dtype="int32"),
-                                 "_s": pd.Series([], dtype=object)})
-        x = np.stack(lpdf["_p"].to_numpy()).astype(float)
-        y = np.stack(rpdf["_rp"].to_numpy()).astype(float)
-        d = np.sqrt(np.maximum(((x[:, None, :] - y[None, :, :]) ** 2).sum(axis=2), 0.0))
-        onehot = np.zeros((len(rpdf), kk))
-        onehot[np.arange(len(rpdf)), rpdf["_rc"].to_numpy()] = 1.0
-        s = d @ onehot
-        return pd.DataFrame({"_k": lpdf["_k"].to_numpy(), "_c": lpdf["_c"].to_numpy().astype("int32"),
-                             "_s": list(s)})
+
+    def sums(mine: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        if mine.empty or others.empty:
+            return pd.DataFrame({"_k": [], "_c": [], "_s": []}, dtype=object)
+        x, y = (np.stack(v.to_numpy()).astype(float) for v in (mine["_p"], others["_rp"]))
+        member = np.zeros((len(y), width))
+        member[np.arange(len(y))[:, None], np.stack(others["_rc"].to_numpy()) + offsets[:-1]] = 1.0
+        found = []
+        for at in range(0, len(x), 256):
+            squares = np.zeros((len(x[at:at + 256]), len(y)))
+            for a, b in zip(x[at:at + 256].T, y.T):
+                squares += np.subtract.outer(a, b) ** 2
+            found += list(np.sqrt(squares) @ member)
+        return pd.DataFrame({"_k": mine["_k"], "_c": mine["_c"], "_s": found})
 
     part = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(
-        sums, "_k string, _c int, _s array<double>")
-    tot = part.groupBy("_k", "_c").agg(*[F.sum(F.get("_s", c)).alias(f"s{c}") for c in range(kk)])
-    sizes = {r["_c"]: r["n"] for r in p.groupBy("_c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    own_n = F.lit(0)
-    a_expr = F.lit(None).cast("double")
-    for c, m in sizes.items():
-        own_n = F.when(F.col("_c") == c, F.lit(m)).otherwise(own_n)
-        a_expr = F.when(F.col("_c") == c, F.col(f"s{c}") / F.lit(max(m - 1, 1))).otherwise(a_expr)
-    others = [F.when(F.col("_c") != c, F.col(f"s{c}") / F.lit(m)) for c, m in sizes.items()]
-    b_expr = F.least(*others) if len(others) > 1 else (others[0] if others else F.lit(None).cast("double"))
-    with_ab = tot.select(own_n.alias("_n"), a_expr.alias("_a"), b_expr.alias("_b"))
-    s_expr = F.when((F.col("_n") <= 1) | F.col("_b").isNull(), F.lit(0.0)).otherwise(
-        F.try_divide(F.col("_b") - F.col("_a"), F.greatest(F.col("_a"), F.col("_b"))))
-    scored = with_ab.select(F.coalesce(s_expr, F.lit(0.0)).alias("s"))
-    return scored.agg(F.count(F.lit(1)).alias("points"), F.avg("s").alias("silhouette"))
+        sums, "_k string, _c array<int>, _s array<double>")
+    total = part.groupBy("_k", "_c").agg(F.array(*[F.sum(F.get("_s", i)) for i in range(width)]).alias("_s"))
+
+    def score(i: int) -> F.Column:
+        own, n = F.get("_c", i), F.array(*map(F.lit, sizes[i]))
+        to = F.slice("_s", int(offsets[i]) + 1, len(sizes[i]))
+        a = F.get(to, own) / F.greatest(F.get(n, own) - 1, F.lit(1))
+        b = F.array_min(F.transform(to, lambda s, c: F.when(c != own, F.try_divide(s, F.get(n, c)))))
+        return F.when(F.get(n, own) > 1, F.coalesce(F.try_divide(b - a, F.greatest(a, b)), F.lit(0.0))).otherwise(0.0)
+
+    one = total.agg(F.count(F.lit(1)).alias("points"), *[F.avg(score(i)).alias(f"s{i}") for i in range(len(clusterings))])
+    return one.select(F.inline(F.array(*[F.struct(F.lit(name).alias("clustering"), "points", F.col(f"s{i}").alias("silhouette"))
+                                         for i, name in enumerate(clusterings)])))
+
+
+def choose_k(points: DataFrame, ks: list[int], seed: int = 42, point: str = "embedding", key: str = "key") -> DataFrame:
+    """(k, clusters, silhouette) for each candidate number of clusters.
+
+    Each assignment is checkpointed, so that the expressions of many centroids
+    don't pile up in one plan.
+    """
+    from riskloom.session import shared_dir
+
+    shared_dir(points.sparkSession)
+    assigned, clusters = points.select(key, point).checkpoint(), {}
+    for k in ks:
+        centers, _ = fit_kmeans(assigned, k, seed, point)
+        clusters[f"k{k}"] = (k, len(centers))
+        assigned = assign(assigned, centers, point).drop("distance").withColumnRenamed("cluster", f"k{k}").checkpoint()
+    rows = silhouettes(assigned, list(clusters), point, key).collect()
+    return points.sparkSession.createDataFrame([(*clusters[r.clustering], r.silhouette) for r in rows],
+                                               "k int, clusters int, silhouette double")

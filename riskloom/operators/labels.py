@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions import as_date, ts_on_days
+from riskloom.functions import as_date, row_digest, ts_on_days
 from riskloom.sources.tables import SIGNUP_CATEGORICALS
 
+#: Up to this many digests of 32 bytes are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
+
 
 def eligible_signups(signups: DataFrame, start, end) -> DataFrame:
     """Sign-ups in [start, end] by calendar day that passed the challenge and carry a customer id."""
@@ -16,9 +19,9 @@ def eligible_signups(signups: DataFrame, start, end) -> DataFrame:
         & F.col("customerid").isNotNull() & (F.col("customerid") != "NULL"))
 
 
-def _unit_draw(seed: int, cols: list[str], copy: str) -> F.Column:
-    """A uniform number in [0, 1) from the row's content and its copy number."""
-    h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols], F.col(copy))
+def _unit_draw(seed: int, row: str, copy: str) -> F.Column:
+    """A uniform number in [0, 1) from the row's digest and its copy number."""
+    h = F.xxhash64(F.lit(int(seed)), F.col(row), F.col(copy))
     return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(2 ** 53))
 
 
@@ -26,28 +29,26 @@ def sample_rows(df: DataFrame, n: int = 1_000_000, seed: int = 17,
                 copies_per_chunk: int = 4096, buckets: int = 10_000) -> DataFrame:
     """Exactly ``min(n, rows)`` rows, uniform without replacement, repeatable.
 
-    Each row gets a draw from a hash of its content and its copy number among
+    Each row gets a draw from a digest of its content and its copy number among
     identical rows, so the choice depends only on the seed and the data, not
     on partitioning. Identical rows are counted once, then re-expanded in
     chunks spread by a shuffle, so a heavily repeated row does not land in
     one task. The n smallest draws are found without a global sort: a
     pre-filter keeps a little more than n candidates, a histogram of draws
     (bounded by ``buckets`` rows) finds the bucket holding the n-th draw, and
-    only that bucket is ordered.
+    only that bucket is ordered. All this moves digests; whole rows are fetched
+    for the chosen ones alone.
     """
     total = df.count()
     if total <= n:
         return df
-    cols = df.columns
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    chunks = grouped.select(
-        *cols, "_m", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / copies_per_chunk)))
-        .alias("_chunk"))
-    chunks = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    rows = df.withColumn("_row", row_digest(df))
+    chunks = rows.groupBy("_row").agg(F.count(F.lit(1)).alias("_m")).select(
+        "_row", "_m", F.explode(F.sequence(F.lit(0), F.floor((F.col("_m") - 1) / copies_per_chunk))).alias("_chunk"))
     lo = F.col("_chunk") * copies_per_chunk
     hi = F.least(F.col("_m"), lo + copies_per_chunk) - 1
-    rows = chunks.select(*cols, F.explode(F.sequence(lo, hi)).alias("_copy"))
-    drawn = rows.withColumn("_u", _unit_draw(seed, cols, "_copy"))
+    copies = chunks.repartition("_row", "_chunk").select("_row", F.explode(F.sequence(lo, hi)).alias("_copy"))
+    drawn = copies.withColumn("_u", _unit_draw(seed, "_row", "_copy"))
 
     frac = min(1.0, (n + 10 * n ** 0.5 + 100) / total)
     cand = drawn.where(F.col("_u") < frac) if frac < 1.0 else drawn
@@ -62,8 +63,12 @@ def sample_rows(df: DataFrame, n: int = 1_000_000, seed: int = 17,
             break
         acc += c
     whole = cand.where(F.col("_b") < cut)
-    edge = cand.where(F.col("_b") == cut).orderBy("_u", *cols).limit(need)
-    return whole.unionByName(edge).select(*cols)
+    edge = cand.where(F.col("_b") == cut).orderBy("_u", "_row", "_copy").limit(need)
+    chosen = whole.unionByName(edge).groupBy("_row").agg(F.count(F.lit(1)).alias("_times"))
+    if n <= BROADCAST_ROWS:
+        chosen = F.broadcast(chosen)
+    found = rows.join(chosen, "_row").dropDuplicates(["_row"])
+    return found.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")).drop("_copy")
 
 
 def label_signups(sample: DataFrame, customer_evidence: DataFrame, customer_status: DataFrame,

@@ -58,19 +58,12 @@ def value_stats(labelled: DataFrame, variables: list[str], alpha: float | None,
         F.count_if(F.col("_tag") == 1).alias("bad_counts"))
     from riskloom.operators.clusters import with_global_index
 
-    # Running share without a window over a whole variable: one range-
-    # partitioned sort gives each value its position; values of one count
-    # level are contiguous, so the running count is the total of all higher
-    # levels plus counts times the position inside the level. Levels number
-    # at most sqrt(2 * rows) per variable, so their own window is small.
-    ranked = with_global_index(counts, [F.col("variable"), F.col("counts").desc(), F.col("value")])
-    levels = ranked.groupBy("variable", "counts").agg(F.sum("counts").alias("_lsum"), F.min("_idx").alias("_lstart"))
-    higher = Window.partitionBy("variable").orderBy(F.col("counts").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    levels = levels.withColumn("_higher", F.coalesce(F.sum("_lsum").over(higher), F.lit(0)))
-    totals = levels.groupBy("variable").agg(F.sum("_lsum").alias("_total"))
-    joined = ranked.join(levels, ["variable", "counts"]).join(totals, "variable")
-    running = F.col("_higher") + F.col("counts") * (F.col("_idx") - F.col("_lstart") + 1)
+    # Running share without a window over a whole variable: one range-partitioned
+    # sort gives each value the number of rows before it in the order of all variables.
+    ranked = with_global_index(counts, [F.col("variable"), F.col("counts").desc(), F.col("value")], weight="counts")
+    totals = ranked.groupBy("variable").agg(F.min("_idx").alias("_first"), F.sum("counts").alias("_total"))
+    joined = ranked.join(F.broadcast(totals), "variable")
+    running = F.col("_idx") - F.col("_first") + F.col("counts")
     total = F.col("_total")
     labelled_rows = F.col("good_counts") + F.col("bad_counts")
     stats = joined.select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import (
-    day_of, key_of, nan_to_null, ts_on_days, vector_from_tokens, vector_tokens, with_vector,
+    day_of, key_of, nan_to_null, row_digest, ts_on_days, vector_from_tokens, vector_tokens, with_vector,
 )
 from riskloom.sources.tables import (
     CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, SENTINEL_SESSION, VECTOR_COLUMN, VECTOR_DIM,
@@ -132,25 +132,19 @@ def bad_vector(c: str = VECTOR_COLUMN, dim: int = VECTOR_DIM):
 def feed_quality(df: DataFrame, feed: str) -> DataFrame:
     """Per export day: rows, missing ids or times, sentinel, repeats, late, bad vectors.
 
-    Repeats are counted by grouping on every column (NULLs and NaNs compare
-    equal in Spark grouping), then summed per export day.
+    Every row is judged where it is read. Repeats are counted by a digest of the
+    row, so the shuffle carries no columns of the feed.
     """
-    cols = df.columns
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    has_vec = VECTOR_COLUMN in cols
-    n = F.col("_n")
+    tests = {"null_sessionid": F.col("sessionid").isNull(), "null_date": F.col("date").isNull(),
+             "sentinel": F.col("sessionid") == SENTINEL_SESSION, "late": day_of("date") < F.col("export_date"),
+             "bad_vector": bad_vector() if VECTOR_COLUMN in df.columns else F.lit(False)}
+    judged = df.select("export_date", row_digest(df).alias("_row"), *[test.alias(name) for name, test in tests.items()])
+    distinct_rows = judged.groupBy("export_date", "_row").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(name).alias(name) for name in tests])
     out = distinct_rows.groupBy("export_date").agg(
-        F.sum(n).alias("rows"),
-        F.sum(F.when(F.col("sessionid").isNull(), n).otherwise(0)).alias("null_sessionid"),
-        F.sum(F.when(F.col("date").isNull(), n).otherwise(0)).alias("null_date"),
-        F.sum(F.when(F.col("sessionid") == SENTINEL_SESSION, n).otherwise(0)).alias("sentinel"),
-        F.sum(n - 1).alias("repeats"),
-        F.sum(F.when(day_of("date") < F.col("export_date"), n).otherwise(0)).alias("late"),
-        (F.sum(F.when(bad_vector(), n).otherwise(0)) if has_vec else F.lit(0)).alias("bad_vector"),
-    )
-    return out.select(F.lit(feed).alias("feed"), "export_date",
-                      *[F.col(c).cast("bigint").alias(c) for c in
-                        ["rows", "null_sessionid", "null_date", "sentinel", "repeats", "late", "bad_vector"]])
+        F.sum("rows").alias("rows"), F.sum(F.col("rows") - 1).alias("repeats"), *[F.sum(name).alias(name) for name in tests])
+    return out.select(F.lit(feed).alias("feed"), "export_date", "rows", "null_sessionid", "null_date", "sentinel", "repeats",
+                      "late", "bad_vector")
 
 
 def daily_population_approx(signups: DataFrame, log_entries: int = 16) -> DataFrame:

@@ -129,7 +129,7 @@ def test_silhouette_matches_brute_force(spark):
     labels = [0] * 12 + [1] * 9 + [2]
     df = spark.createDataFrame([(f"p{i}", [float(x) for x in p], c) for i, (p, c) in enumerate(zip(pts, labels))],
                                "key string, z array<double>, cluster int")
-    got = cl.silhouette(df, 3, "z", block_rows=5).first().silhouette
+    got = cl.silhouettes(df.withColumn("all", F.lit(0)), ["all", "cluster"], "z", block_rows=5).collect()
     d = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(axis=2))
     lab = np.array(labels)
     s = []
@@ -141,7 +141,7 @@ def test_silhouette_matches_brute_force(spark):
         a = d[i, own].sum() / (own.sum() - 1)
         b = min(d[i, lab == c].mean() for c in set(labels) if c != lab[i])
         s.append((b - a) / max(a, b))
-    assert got == pytest.approx(float(np.mean(s)), abs=1e-9)
+    assert [tuple(r) for r in got] == [("all", 22, 0.0), ("cluster", 22, pytest.approx(float(np.mean(s)), abs=1e-9))]
 
 
 def test_epoch_is_partition_independent(spark):
@@ -172,6 +172,20 @@ def test_global_index_is_exact_over_partitions(spark):
     assert [(r.cluster, r.distance) for r in got] == sorted(rows)
 
 
+def test_equal_distances_are_ranked_as_one_row(spark):
+    # A third of the rows and more share one distance, as session-days without any vector do.
+    rows = [("k", 1, i % 3, 2.0 if i % 2 else float(i % 7)) for i in range(4000)]
+    df = _assigned(spark, rows)
+    purity = spark.createDataFrame([(0, 0.0), (1, 0.431), (2, 1.0)], "cluster int, purity double")
+    got = {r.cluster: (r.n, r.radius) for r in cl.cluster_radius(df, purity).collect()}
+    for c, q in [(0, 0.0), (1, 0.431), (2, 1.0)]:
+        d = [x[3] for x in rows if x[2] == c]
+        assert got[c] == (len(d), pytest.approx(float(np.quantile(d, q))))
+    levels = df.groupBy("cluster", "distance").count()
+    ranked = sorted(cl.with_global_index(levels, ["cluster", "distance"], weight="count").collect(), key=lambda r: r._idx)
+    assert len(ranked) <= 21 and [r._idx for r in ranked] == [sum(x["count"] for x in ranked[:i]) for i in range(len(ranked))]
+
+
 def test_an_embedding_does_not_depend_on_its_batch():
     rng = np.random.default_rng(3)
     w = {"w1": rng.normal(size=(163, 64)), "b1": rng.normal(size=64), "w2": rng.normal(size=(64, 16)), "b2": rng.normal(size=16)}
