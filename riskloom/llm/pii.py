@@ -45,6 +45,8 @@ SPELLED_RUN = re.compile(rf"(?i)\b(?:{_DIGIT}|[0-9]+)(?:[ -]{{1,3}}(?:{_DIGIT}|[
 AT = re.compile(r"(?i)\s{0,3}[\[({<]\s?(?:at|@)\s?[\])}>]\s{0,3}"
                 r"|(?<=[a-z0-9]) at (?=[a-z0-9-]{1,63}(?: dot | ?[\[({<] ?(?:dot|\.) ?[\])}>]))")
 DOT = re.compile(r"(?i)\s{0,3}[\[({<]\s?(?:dot|\.)\s?[\])}>]\s{0,3}|(?<=[a-z0-9]) dot (?=[a-z0-9])")
+#: Every match of AT or DOT has this in it, or " dot ".
+BRACKETED = re.compile(r"(?i)[\[({<]\s?(?:at|@|dot|\.)\s?[\])}>]")
 
 
 def luhn(digits: str) -> bool:
@@ -108,9 +110,8 @@ def deobfuscate(text: str) -> Rewritten | None:
     """The text in plain characters, digits and signs; None if nothing in it is in disguise."""
     low = text.lower()
     foreign = not text.isascii() and FOREIGN.search(text)
-    dots = "dot" in low or "at]" in low or "at)" in low or "[@" in low or "(@" in low or foreign
     spelled = (foreign or any(word in low for word in DIGITS)) and SPELLED_RUN.search(text.translate(TO_LATIN))
-    if not (foreign or spelled or dots and (AT.search(text) or DOT.search(text))):
+    if not (foreign or spelled or " dot " in low or BRACKETED.search(text)):
         return None
     plain = Rewritten(text)
     if foreign:
@@ -123,7 +124,7 @@ def deobfuscate(text: str) -> Rewritten | None:
         nonlocal run
         while run and run[1] <= m.start():
             run = next(runs, None)
-        return DIGITS[m[0].lower()] if run and run[0] <= m.start() else None
+        return DIGITS.get(m[0].lower()) if run and run[0] <= m.start() else None
 
     plain.rewrite(SPELLED, digit)
     plain.rewrite(AT, lambda m: "@")

@@ -56,6 +56,26 @@ def test_disguises_map_back_to_their_source():
         assert part in [text[a:b] for a, b in spans], (text, [text[a:b] for a, b in spans])
 
 
+def test_each_bracketed_sign_is_enough():
+    for kind, part in [("email", "jane@example[.]org"), ("ip", "10.0.0[.]1"), ("email", "jane [ at ] example.org"),
+                       ("email", "jane {at} example.org"), ("email", "jane <at> example.org")]:
+        text = f"see {part} now"
+        assert [text[a:b] for a, b in pii.find_disguised(text, pii.find_plain(text))[kind]] == [part]
+        assert pii.redact(text) == f"see <{kind.upper()}> now"
+
+
+def test_no_disguise_is_passed_over():
+    signs = [f"{a}{b}{sign}{b}{c}" for a in "[({<" for c in "])}>" for b in ("", " ", "\t") for sign in ("at", "AT", "@", "dot", "Dot", ".")]
+    for text in [f"x{sign}y" for sign in signs] + ["x dot y", "x DOT y", *(f"x at y{sign}" for sign in (" dot ", "[.]", " ( dot ) "))]:
+        assert pii.AT.search(text) or pii.DOT.search(text)
+        assert pii.deobfuscate(text).text != text
+
+
+def test_digit_words_with_foreign_letters_stay():
+    text = "f\u0131ve 1 2 3 and x[.]y"  # dotless i, which matches "i" where case doesn't count
+    assert pii.deobfuscate(text).text == "f\u0131ve 1 2 3 and x.y"
+
+
 def test_ordinary_prose_has_no_disguise():
     for text in ["Meet me at noon. One or two dots, at most.", "look at example.org or ask one of nine people",
                  "Привет, как дела? Встреча в 10.", "one two three go"]:
