@@ -112,6 +112,23 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return map_batches(dealt, work, T.StructType.fromDDL("a bigint, b bigint"))
 
 
+def _linked(docs: DataFrame, shingle_words: int, max_bits: int,
+            keep: tuple[str, ...]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Documents as the ``keep`` columns and fp; (fp, first_id) once each; (fp, component) of those with links.
+
+    ``component`` is the smallest fingerprint that links reach.
+    """
+    def start():
+        def run(texts: list[str]) -> list[tuple]:
+            values = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
+            return [(int(v),) for v in values.view(np.int64)]
+        return run
+
+    marked = staged(map_texts(docs, start, {"fp": "bigint"}, keep), "fingerprints")
+    prints = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    return marked, prints, connected_components(near_links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
                    keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The ``keep`` columns, fingerprint and component_id of every document.
@@ -124,15 +141,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     component_id, which is NULL only if no row of the group has a doc_id.
     Repeated rows stay repeated.
     """
-    def start():
-        def run(texts: list[str]) -> list[tuple]:
-            values = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
-            return [(int(v),) for v in values.view(np.int64)]
-        return run
-
-    marked = staged(map_texts(docs, start, {"fp": "bigint"}, keep), "fingerprints")
-    prints = staged(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
-    linked = connected_components(near_links(prints.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    marked, prints, linked = _linked(docs, shingle_words, max_bits, keep)
     grouped = prints.join(linked, "fp")
     least = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_print = staged(prints.join(grouped.join(least, "component").select("fp", "component_id", F.lit(True).alias("linked")),
@@ -155,9 +164,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     names = ("_row_id", "_row_hash")
     keys = (F.coalesce("doc_id", F.lit(0)).alias(names[0]),
             F.xxhash64(F.isnull("doc_id"), F.isnull("text"), "text").alias(names[1]))
-    marked = simhash_groups(docs.select("doc_id", "text", *keys), shingle_words, max_bits,
-                            ("doc_id", *names))
+    marked, _, linked = _linked(docs.select("doc_id", "text", *keys), shingle_words, max_bits, ("doc_id", *names))
     first = F.struct(F.isnull("doc_id").alias("no_id"), *names)
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("-"), "fingerprint"))
-    stay = marked.groupBy(group.alias("in_group")).agg(F.min(first).alias("first")).select("first.*").drop("no_id")
+    # Groups go by fingerprints: documents without links between them can share a doc_id.
+    stay = (marked.groupBy("fp").agg(F.min(first).alias("first")).join(linked, "fp", "left")
+            .groupBy(F.coalesce("component", "fp").alias("in_group")).agg(F.min("first").alias("first"))
+            .select("first.*").drop("no_id"))
     return docs.select("*", *keys).join(stay, list(names), "left_semi").dropDuplicates(list(names)).drop(*names)

@@ -18,29 +18,35 @@ def _print(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def _groups(rows, bits=4):
-    """(doc_id, fingerprint, smallest id reachable) of rows (doc_id, text), by breadth-first search over all pairs."""
-    prints = [_print(t) for _, t in rows]
+def _parts(prints, bits=4):
+    """Sets of places in ``prints`` that links connect, by breadth-first search over all pairs."""
     out, seen = [], set()
-    for i in range(len(rows)):
+    for i in range(len(prints)):
         if i in seen:
             continue
         group, todo = {i}, [i]
         while todo:
             a = todo.pop()
-            new = {b for b in range(len(rows)) if b not in group and (prints[a] ^ prints[b]).bit_count() <= bits}
+            new = {b for b in range(len(prints)) if b not in group and (prints[a] ^ prints[b]).bit_count() <= bits}
             group |= new
             todo += new
         seen |= group
-        least = min((rows[k][0] for k in group if rows[k][0] is not None), default=None)
-        out += [(rows[k][0], f"{prints[k]:016x}", least) for k in group]
-    return Counter(out)
+        out.append(group)
+    return out
+
+
+def _groups(rows):
+    """For each group that links connect, its smallest doc_id and the (doc_id, fingerprint) of its rows (doc_id, text)."""
+    prints = [_print(t) for _, t in rows]
+    return [(min((rows[k][0] for k in group if rows[k][0] is not None), default=None),
+             [(rows[k][0], f"{prints[k]:016x}") for k in group]) for group in _parts(prints)]
 
 
 def test_groups_match_all_pairs(documents, odd_docs, no_docs):
     for docs in (documents, odd_docs, no_docs):
         rows = [(r.doc_id, r.text) for r in docs.collect()]
-        assert Counter(map(tuple, simhash.simhash_groups(docs).collect())) == _groups(rows)
+        want = Counter((*row, least) for least, group in _groups(rows) for row in group)
+        assert Counter(map(tuple, simhash.simhash_groups(docs).collect())) == want
 
 
 def test_key_sets_cover_all_close_pairs():
@@ -80,7 +86,19 @@ def test_links_connect_what_is_close_also_across_blocks(spark, monkeypatch):
 
 def test_one_document_of_each_group_stays(documents, odd_docs, no_docs):
     for docs in (documents, odd_docs, no_docs):
-        groups = {r[2] for r in _groups([(r.doc_id, r.text) for r in docs.collect()])}
+        groups = [least for least, _ in _groups([(r.doc_id, r.text) for r in docs.collect()])]
         kept = simhash.without_near_duplicates(docs)
         assert kept.columns == docs.columns
         assert sorted(map(str, groups)) == sorted(str(r.doc_id) for r in kept.collect())
+
+
+def test_groups_go_by_links_not_by_ids(spark):
+    # Made-up texts: two unlike ones, and for each a copy with a word changed.
+    first, second = (" ".join(f"{name}{i}" for i in range(400)) for name in ("left", "right"))
+    near = {text: next(t for i in range(400) if 0 < (_print(t := text.replace(f"{i} ", f"{i}x ", 1)) ^ _print(text)).bit_count() <= 4)
+            for text in (first, second)}
+    for ids in ((7, 7, 7, 7), (None, None, None, None), (7, None, 7, 8)):
+        rows = list(zip(ids, (first, near[first], second, near[second])))
+        kept = [tuple(r) for r in simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()]
+        assert len(kept) == 2 and set(kept) <= set(rows)
+        assert len({text in (first, near[first]) for _, text in kept}) == 2
