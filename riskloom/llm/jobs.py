@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, decontamination, pii, quality, secret_scan, simhash, token_counts, toxicity
+from riskloom.llm import (bpe, decontamination, fill_in_middle, language_id, pii, quality, secret_scan, simhash, token_counts,
+                          toxicity)
 from riskloom.sources.tables import table_path
 
 
@@ -51,3 +53,16 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of what they decode to."""
     return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), bpe.read_ranks())
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document is cut for fill-in-the-middle training, with digests of the result and of the text read back."""
+    return fill_in_middle.fill_in_middle_digests(fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents")))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The languages of each document, learned from two thirds of the documents; ``held_out`` marks the last third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    found = language_id.identify_languages(docs, language_id.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "languages", "shares")

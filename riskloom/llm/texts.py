@@ -14,7 +14,7 @@ BATCH_ROWS = 1000
 SLICE_ROWS = 50
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(),
                "double": pa.float64(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32()),
-               "array<string>": pa.list_(pa.string())}
+               "array<string>": pa.list_(pa.string()), "array<double>": pa.list_(pa.float64())}
 
 
 def map_batches(df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
