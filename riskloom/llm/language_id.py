@@ -9,9 +9,11 @@ few foreign words don't make a second language.
 
 from __future__ import annotations
 
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +28,32 @@ UNDETERMINED = "und"
 BUCKETS = 1 << 15
 BLOCK = 1 << 20
 LETTER = regex.compile(r"\p{L}")
-GAP = regex.compile(r"[^\p{L}\p{M}]+")
 _SPREAD = np.uint32(2654435761)
 
 
+@cache
+def in_words() -> np.ndarray:
+    """For every code point, whether it is a letter or a mark on one."""
+    return np.array([c.isalpha() or unicodedata.category(c)[0] == "M" for c in map(chr, range(0x110000))])
+
+
 def gram_counts(text: str) -> np.ndarray:
-    """How often each bucket of 1-, 2- and 3-grams of letters occurs in the text, counted block by block."""
-    codes = np.frombuffer(f" {GAP.sub(' ', text.lower()).strip()} ".encode("utf-32-le"), np.uint32)
+    """How often each bucket of pairs and triples of letters occurs in the text, counted block by block.
+
+    What lies between two words counts as one space.
+    """
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    letters = in_words()[codes]
+    kept = letters.copy()
+    kept[0] = True
+    kept[1:] |= letters[:-1]
+    codes = np.where(letters, codes, np.uint32(32))[kept]
     counts = np.zeros(BUCKETS, np.int64)
-    for at in range(0, len(codes), BLOCK):
+    for at in range(0, len(codes) - 1, BLOCK):
         one = codes[at:at + BLOCK + 2]
         two = one[:-1] * _SPREAD + one[1:]
-        three = two[:-1] * _SPREAD + one[2:]
-        for size, grams in enumerate((one[:BLOCK], two[:BLOCK], three[:BLOCK])):
-            mixed = (grams + np.uint32(size)) * _SPREAD
-            counts += np.bincount((mixed ^ mixed >> np.uint32(15)) * _SPREAD >> np.uint32(17), minlength=BUCKETS)
+        mixed = np.concatenate([two[:BLOCK], (two[:-1] ^ two[:-1] >> np.uint32(15)) * _SPREAD + one[2:]]) * _SPREAD
+        counts += np.bincount((mixed ^ mixed >> np.uint32(16)) & np.uint32(BUCKETS - 1), minlength=BUCKETS)
     return counts
 
 
@@ -58,49 +71,43 @@ class LanguageModel:
         return cls(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
-class Mixtures:
-    """The mixtures of a batch of documents, given the n-gram counts of each (none of them empty)."""
-
-    def __init__(self, model: LanguageModel, counts: list[np.ndarray]):
-        grams = [np.flatnonzero(c) for c in counts]
-        sizes = np.array([len(g) for g in grams])
-        self.starts = np.cumsum(sizes) - sizes
-        self.doc = np.repeat(np.arange(len(counts)), sizes)
-        self.weights = np.concatenate([c[g] for c, g in zip(counts, grams)]).astype(np.float32)
-        self.totals = np.add.reduceat(self.weights, self.starts)
-        logs = model.logs[np.concatenate(grams)]
-        self.top = logs.max(axis=1)
-        self.likelihoods = np.exp(logs - self.top[:, None])
-
-    def fit(self, allowed: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
-        """Proportions of the ``allowed`` languages of each document (0 for the others), and the log-likelihood."""
-        shares = allowed / allowed.sum(axis=1, keepdims=True)
-        for _ in range(steps):
-            joint = self.likelihoods * shares[self.doc]
-            joint *= (self.weights / np.maximum(joint.sum(axis=1), 1e-30))[:, None]
-            shares = np.add.reduceat(joint, self.starts) / self.totals[:, None]
-        mixed = (self.likelihoods * shares[self.doc]).sum(axis=1)
-        return shares, np.add.reduceat(self.weights * (np.log(np.maximum(mixed, 1e-30)) + self.top), self.starts)
-
-
-def infer_languages(model: LanguageModel, counts: list[np.ndarray], steps: int = 12, penalty: float = 3.0) -> np.ndarray:
-    """Each document's proportions of the languages (columns) that it is found to have.
-
-    Languages join a document's set from the likeliest down, as long as the
-    log-likelihood grows by more than ``penalty`` times the logarithm of its size.
+def fit_shares(table: np.ndarray, weights: np.ndarray, steps: int) -> tuple[np.ndarray, float]:
+    """The proportions of the columns under which the weighted rows are likeliest, and their log-likelihood.
+
+    Each step shares every n-gram out among the languages by their present
+    proportions and likelihoods, then takes the sums as new proportions.
+    """
+    shares = np.full(table.shape[1], 1 / table.shape[1], np.float32)
+    total = weights.sum()
+    for _ in range(steps):
+        shares *= (weights / (table @ shares)) @ table / total
+    return shares, float(weights @ np.log(table @ shares))
+
+
+def infer_shares(model: LanguageModel, counts: np.ndarray, steps: int = 15, penalty: float = 3.0) -> np.ndarray:
+    """The proportions of the languages (0 for most) in a text with these n-gram counts.
+
+    Languages join the text's set from the likeliest down, as long as the
+    log-likelihood grows by more than ``penalty`` times the logarithm of the
+    text's length.
     """
-    mixtures = Mixtures(model, counts)
-    n, k = len(counts), len(model.languages)
-    rank = np.argsort(np.argsort(-mixtures.fit(np.ones((n, k), np.float32), steps)[0], axis=1, kind="stable"), axis=1)
-    best, best_fit = mixtures.fit((rank == 0).astype(np.float32), 0)
-    open_docs = np.ones(n, bool)
-    for size in range(2, k + 1):
-        shares, fit = mixtures.fit((rank < size).astype(np.float32), steps)
-        open_docs &= fit - best_fit > penalty * np.log(mixtures.totals + 1)
-        if not open_docs.any():
+    grams = np.flatnonzero(counts)
+    weights, logs = counts[grams].astype(np.float32), model.logs[grams]
+    # Likelihoods relative to the n-gram's best language don't underflow and have the same optimum.
+    table = np.exp(logs - logs.max(axis=1, keepdims=True))
+    price = penalty * np.log(weights.sum() + 1)
+    shares, limit = fit_shares(table, weights, steps)
+    order = np.argsort(-shares, kind="stable")
+    chosen, best, fit = order[:1], np.ones(1, np.float32), float(weights @ np.log(table[:, order[0]]))
+    while len(chosen) < len(order) and limit - fit > price:  # no set is likelier than that of all languages
+        more = order[:len(chosen) + 1]
+        shares, more_fit = fit_shares(table[:, more], weights, steps)
+        if more_fit - fit <= price:
             break
-        best[open_docs], best_fit[open_docs] = shares[open_docs], fit[open_docs]
-    return best
+        chosen, best, fit = more, shares, more_fit
+    found = np.zeros(len(order))
+    found[chosen] = best
+    return found
 
 
 def train(docs: DataFrame, rows_per_language: int = 2_000) -> LanguageModel:
@@ -138,8 +145,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``languages`` are those that the text is found to have, the largest share
     first (ties by name), and ``lang_pred`` and ``score`` are the first and its
-    share. Texts without any letter, NULL among them, are ``und`` with score 0,
-    and so is every text if the model knows no language.
+    share. Texts without any letter, NULL among them, are ``und`` alone, with
+    score 0, and so is every text if the model knows no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -147,13 +154,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = shared.value
 
         def run(texts: list[str]) -> list[tuple]:
-            rows: list[tuple] = [(UNDETERMINED, 0.0, [], [])] * len(texts)
-            readable = [i for i, t in enumerate(texts) if known.languages and LETTER.search(t)]
-            if readable:
-                found = infer_languages(known, [gram_counts(texts[i]) for i in readable])
-                for i, shares in zip(readable, np.clip(found, 0, 1).tolist()):
+            rows = []
+            for text in texts:
+                ranked = [(0.0, UNDETERMINED)]
+                if known.languages and LETTER.search(text):
+                    shares = np.minimum(infer_shares(known, gram_counts(text)), 1).tolist()
                     ranked = sorted((-share, name) for share, name in zip(shares, known.languages) if share > 0)
-                    rows[i] = ranked[0][1], -ranked[0][0], [name for _, name in ranked], [-share for share, _ in ranked]
+                rows.append((ranked[0][1], -ranked[0][0], [name for _, name in ranked], [-share for share, _ in ranked]))
             return rows
 
         return run

@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from riskloom.llm.language_id import BUCKETS, BLOCK, LanguageModel, gram_counts, identify_languages, infer_languages, train
+from riskloom.llm.language_id import BUCKETS, BLOCK, LanguageModel, gram_counts, identify_languages, infer_shares, train
 
 HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
@@ -31,7 +31,7 @@ def test_proportions_maximise_the_likelihood():
     rng = np.random.default_rng(3)
     model = LanguageModel.fit({"x": rng.integers(0, 9, BUCKETS) * (np.arange(BUCKETS) < 60), "y": rng.integers(0, 9, BUCKETS) * (np.arange(BUCKETS) < 90)})
     counts = [rng.integers(0, 40, BUCKETS) * (np.arange(BUCKETS) < 90) for _ in range(5)]
-    found = infer_languages(model, counts, steps=2000)
+    found = [infer_shares(model, c, steps=2000) for c in counts]
     grid = np.linspace(0, 1, 2001)
     table = np.exp(model.logs.astype(float))
     for c, shares in zip(counts, found):
@@ -43,7 +43,7 @@ def test_long_texts_count_like_short_ones():
     times = BLOCK // 9
     whole = gram_counts("Größe ist relativ, " * times)
     length = len(" größe ist relativ") * times + 1
-    assert length > BLOCK and whole.sum() == 3 * length - 3
+    assert length > BLOCK and whole.sum() == 2 * length - 3
     few = gram_counts("Größe ist relativ, " * 3)
     assert (np.flatnonzero(whole) == np.flatnonzero(few)).all()
 
