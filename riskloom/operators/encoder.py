@@ -7,20 +7,23 @@ over i of logsumexp_j s_ij minus the mean of s_ij over j sharing i's label;
 both sums run over the whole batch, j = i included.
 
 Training is data-parallel: rows are hashed once into bounded shards that stay
-in place; each epoch every shard runs Adam over its mini-batches starting from
-the broadcast weights, and the driver averages the shard results by row
-count. Only weights and optimiser moments (a few thousand numbers) ever reach
-the driver; training rows are never shuffled again after the first epoch.
+in place. The tasks of a barrier stage run together for several epochs; in each,
+every shard runs Adam over its mini-batches from the same weights, and the tasks
+then exchange what their shards arrived at and take the average by row count.
+Only weights and optimiser moments (a few thousand numbers) travel; training
+rows are never shuffled again.
 """
 
 from __future__ import annotations
 
+import base64
 import dataclasses
 import math
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +45,8 @@ class EncoderConfig:
     min_delta: float = 0.002
     seed: int = 111
     shard_batches: int = 32  # mini-batches per shard per epoch; bounds a shard's rows
+    group_shards: int = 32  # shards whose results are summed before the exchange; bounds what a task holds
+    epochs_at_once: int = 5  # epochs of one barrier stage; a stopped run loses no more
 
     @property
     def shard_rows(self) -> int:
@@ -83,18 +88,22 @@ def forward(w: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     return np.maximum(h @ w["w2"] + w["b2"], 0.0)
 
 
+TILE_ROWS = 512
+
+
 def embed_rows(w: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
     """What :func:`forward` gives, to the last digit the same for a row whatever rows are beside it.
 
-    A matrix product adds up in an order that depends on the batch's size;
-    here the columns are added one after another.
+    A matrix product adds up in an order that depends on its number of rows,
+    so all products are of ``TILE_ROWS`` rows, the last ones filled up.
     """
-    for layer in ("1", "2"):
-        total = np.tile(w["b" + layer], (len(x), 1))
-        for j, weights in enumerate(w["w" + layer]):
-            total += x[:, j:j + 1] * weights
-        x = np.maximum(total, 0.0)
-    return x
+    out = np.empty((len(x), len(w["b2"])))
+    tile = np.zeros((TILE_ROWS, x.shape[1]))
+    for at in range(0, len(x), TILE_ROWS):
+        rows = x[at:at + TILE_ROWS]
+        tile[:len(rows)] = rows
+        out[at:at + TILE_ROWS] = forward(w, tile)[:len(rows)]
+    return out
 
 
 def batch_loss(z: np.ndarray, y: np.ndarray, temperature: float = 0.2) -> tuple[float, np.ndarray]:
@@ -148,94 +157,113 @@ def adam_step(params: np.ndarray, grad: np.ndarray, state: AdamState, lr: float,
     return params - lr_t * state.m / (np.sqrt(state.v) + eps)
 
 
-SHARD_RESULT = T.StructType([
-    T.StructField("shard", T.IntegerType()), T.StructField("rows", T.LongType()),
-    T.StructField("loss_sum", T.DoubleType()), T.StructField("steps", T.LongType()),
-    T.StructField("params", T.ArrayType(T.DoubleType())), T.StructField("m", T.ArrayType(T.DoubleType())),
-    T.StructField("v", T.ArrayType(T.DoubleType())),
-])
+@dataclasses.dataclass
+class Progress:
+    """Losses so far: an epoch improves if its loss is below that of the latest improving one by more than ``min_delta``."""
+
+    cfg: EncoderConfig
+    mark: float = math.inf
+    epoch: int = 0
+    waited: int = 0
+
+    def add(self, loss: float) -> bool:
+        improved = loss < self.mark - self.cfg.min_delta
+        self.mark, self.waited = (loss, 0) if improved else (self.mark, self.waited + 1)
+        self.epoch += 1
+        return improved
+
+    @property
+    def done(self) -> bool:
+        return self.epoch >= self.cfg.max_epochs or self.waited >= self.cfg.patience
+
 
+def _train_shard(keys: pd.Series, x: np.ndarray, y: np.ndarray, flat: np.ndarray, state: AdamState, epoch: int,
+                 d_in: int, cfg: EncoderConfig) -> np.ndarray:
+    """Adam over one shard's mini-batches, rows in an order fixed by (seed, epoch, key).
 
-def _train_shard(pdf: pd.DataFrame, flat: np.ndarray, m: np.ndarray, v: np.ndarray, t: int, epoch: int,
-                 d_in: int, cfg: EncoderConfig) -> dict:
-    """Adam over one shard's mini-batches, rows in an order fixed by (seed, epoch, key)."""
-    order = pd.util.hash_pandas_object(pdf["key"] + f"|{cfg.seed}|{epoch}", index=False).to_numpy()
-    pdf = pdf.assign(_order=order).sort_values(["_order", "key"], kind="mergesort")
-    x = np.stack(pdf["features"].to_numpy()).astype(float)
-    y = pdf["tag"].to_numpy()
-    params, state = flat.copy(), AdamState(m.copy(), v.copy(), t)
+    Returns rows, loss, steps, weights and moments as one vector, all but the
+    steps multiplied by the number of rows, ready to be summed over shards.
+    """
+    order = np.lexsort((keys.to_numpy(), pd.util.hash_pandas_object(keys + f"|{cfg.seed}|{epoch}", index=False).to_numpy()))
+    params, state = flat.copy(), AdamState(state.m.copy(), state.v.copy(), state.t)
     loss_sum, steps = 0.0, 0
-    for lo in range(0, len(pdf), cfg.batch_size):
-        xb, yb = x[lo:lo + cfg.batch_size], y[lo:lo + cfg.batch_size]
-        loss, grads = loss_and_grads(unflatten(params, d_in, cfg), xb, yb, cfg.temperature)
+    for lo in range(0, len(order), cfg.batch_size):
+        batch = order[lo:lo + cfg.batch_size]
+        loss, grads = loss_and_grads(unflatten(params, d_in, cfg), x[batch], y[batch], cfg.temperature)
         params = adam_step(params, flatten(grads), state, cfg.learning_rate)
-        loss_sum += loss * len(yb)
+        loss_sum += loss * len(batch)
         steps += 1
-    return {"shard": int(pdf["_shard"].iloc[0]), "rows": len(pdf), "loss_sum": loss_sum, "steps": steps,
-            "params": params.tolist(), "m": state.m.tolist(), "v": state.v.tolist()}
+    n = len(order)
+    return np.concatenate([[n, loss_sum, steps], params * n, state.m * n, state.v * n])
+
+
+def _summed(results: list[np.ndarray]) -> np.ndarray:
+    """The sum of shard results, but the largest number of steps."""
+    total = np.sum(results, axis=0)
+    total[2] = max(r[2] for r in results)
+    return total
 
 
 def shard_rows(train: DataFrame, n_rows: int, cfg: EncoderConfig) -> DataFrame:
-    """Training rows hashed once into bounded shards, each shard whole in one partition.
+    """Training rows hashed once into bounded shards, and these into groups that stay together in one partition.
 
-    The shard count comes from the row count, never from the cores, so the
-    result does not depend on the cluster, and every partition holds one shard.
-    The caller persists the frame: every epoch then trains on the resident
-    shards with no shuffle of training rows.
+    The numbers of shards and groups come from the row count, never from the
+    cores, so the result does not depend on the cluster. There are no more
+    partitions than tasks can run at the same time. The caller persists the
+    frame: every epoch then trains on the resident shards.
     """
     n_shards = max(1, math.ceil(n_rows / cfg.shard_rows))
-    df = train.select("key", "features", "tag",
-                      F.pmod(F.xxhash64(F.lit(cfg.seed), F.col("key")), F.lit(n_shards)).cast("int").alias("_shard"))
-    return df.repartitionById(n_shards, "_shard")
+    n_groups = max(min(n_shards, 16), math.ceil(n_shards / cfg.group_shards))
+    tasks = min(n_groups, train.sparkSession.sparkContext.defaultParallelism)
+    shard = F.pmod(F.xxhash64(F.lit(cfg.seed), F.col("key")), F.lit(n_shards)).cast("int")
+    df = train.select("key", "features", "tag", shard.alias("_shard")).withColumn("_group", F.col("_shard") % n_groups)
+    return df.repartitionById(tasks, F.col("_group") % tasks)
 
 
-def _weighted(out: dict) -> dict:
-    """A shard result with weights and moments multiplied by its row count, ready to be summed."""
-    n = float(out["rows"])
-    return {**out, "params": (np.asarray(out["params"]) * n).tolist(), "m": (np.asarray(out["m"]) * n).tolist(),
-            "v": (np.asarray(out["v"]) * n).tolist()}
-
-
-def _sum_results(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame({
-        "shard": [int(pdf["shard"].min())], "rows": [int(pdf["rows"].sum())], "loss_sum": [float(pdf["loss_sum"].sum())],
-        "steps": [int(pdf["steps"].max())],
-        "params": [np.sum(np.stack(pdf["params"].to_numpy()), axis=0).tolist()],
-        "m": [np.sum(np.stack(pdf["m"].to_numpy()), axis=0).tolist()],
-        "v": [np.sum(np.stack(pdf["v"].to_numpy()), axis=0).tolist()]})
+EPOCH_RESULT = T.StructType([
+    T.StructField("epoch", T.IntegerType()), T.StructField("loss", T.DoubleType()), T.StructField("t", T.LongType()),
+    T.StructField("params", T.ArrayType(T.DoubleType())), T.StructField("m", T.ArrayType(T.DoubleType())),
+    T.StructField("v", T.ArrayType(T.DoubleType())),
+])
 
 
-def run_epoch(sharded: DataFrame, flat: np.ndarray, state: AdamState, epoch: int, d_in: int,
-              cfg: EncoderConfig, fan_in: int = 16) -> tuple[float, np.ndarray, AdamState]:
-    """One epoch over pre-sharded rows; returns mean loss, new weights and moments.
+def run_epochs(sharded: DataFrame, flat: np.ndarray, state: AdamState, progress: Progress, d_in: int,
+               cfg: EncoderConfig) -> list[tuple[float, np.ndarray, AdamState]]:
+    """The next ``epochs_at_once`` epochs over pre-sharded rows, fewer if training is done before.
 
-    Every shard runs Adam from the broadcast weights over its own batches, in
-    an order reshuffled each epoch. Shard results are row-weighted sums that
-    are added up on the executors in groups of shards, so the driver receives
-    at most ``fan_in`` weight vectors whatever the number of shards.
+    Returns each epoch's mean loss, weights and moments. All tasks run at the
+    same time (a barrier stage, which needs a fixed number of executors). After
+    an epoch each sends the sums of its groups to the others, and all add them
+    up in the order of the groups, so they go on from the same weights and
+    decide alike when to stop. If a task is lost, Spark runs the stage again.
     """
     ship_package(sharded.sparkSession)
-    m0, v0, t0 = state.m, state.v, state.t
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        context = BarrierTaskContext.get()
         parts = [b for b in batches if len(b)]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        out = [_weighted(_train_shard(g, flat, m0, v0, t0, epoch, d_in, cfg))
-               for _, g in pdf.groupby("_shard", sort=True)]
-        yield _sum_results(pd.DataFrame(out))
-
-    partial = sharded.mapInPandas(train, SHARD_RESULT)
-    reduced = partial.groupBy(F.pmod(F.col("shard"), F.lit(fan_in))).applyInPandas(_sum_results, SHARD_RESULT)
-    res = reduced.collect()
-    rows = float(sum(r["rows"] for r in res))
-    params = sum(np.asarray(r["params"]) for r in res) / rows
-    m = sum(np.asarray(r["m"]) for r in res) / rows
-    v = sum(np.asarray(r["v"]) for r in res) / rows
-    steps = max(r["steps"] for r in res)
-    loss = float(sum(r["loss_sum"] for r in res) / rows)
-    return loss, params, AdamState(m, v, state.t + steps)
+        shards = [(group, g["key"].reset_index(drop=True), np.stack(g["features"].to_numpy()).astype(float), g["tag"].to_numpy())
+                  for (group, _), g in (pd.concat(parts).groupby(["_group", "_shard"], sort=True) if parts else ())]
+        del parts
+        now, seen, params = dataclasses.replace(state), dataclasses.replace(progress), flat
+        for _ in range(cfg.epochs_at_once):
+            if seen.done:
+                return
+            groups: dict[int, list[np.ndarray]] = {}
+            for group, keys, x, y in shards:
+                groups.setdefault(group, []).append(_train_shard(keys, x, y, params, now, seen.epoch + 1, d_in, cfg))
+            sums = b"".join(np.concatenate([[group], _summed(found)]).tobytes() for group, found in groups.items())
+            told = b"".join(map(base64.b64decode, context.allGather(base64.b64encode(sums).decode())))
+            rows = np.frombuffer(told).reshape(-1, 4 + 3 * len(flat))
+            n, loss_sum, steps, *numbers = _summed(list(rows[np.argsort(rows[:, 0]), 1:]))
+            params, m, v = np.split(np.asarray(numbers) / n, 3)
+            now = AdamState(m, v, now.t + int(steps))
+            seen.add(loss_sum / n)
+            if context.partitionId() == 0:
+                yield pd.DataFrame({"epoch": [seen.epoch], "loss": [loss_sum / n], "t": [now.t], "params": [params], "m": [m], "v": [v]})
+
+    rows = sorted(sharded.mapInPandas(train, EPOCH_RESULT, barrier=True).collect(), key=lambda r: r.epoch)
+    return [(r.loss, np.asarray(r.params), AdamState(np.asarray(r.m), np.asarray(r.v), r.t)) for r in rows]
 
 
 def embed_frame(df: DataFrame, weights: dict[str, np.ndarray], features: str = "features",

@@ -2,8 +2,8 @@
 
 Steps: risk table; training session-days of the window (labels, numeric
 means, encoded categories); repeatable 75/25 split; imputation and min-max
-scaling fit on training keys only; a contrastive encoder trained epoch by
-epoch with early stopping; k-means on the embeddings of risky training keys;
+scaling fit on training keys only; a contrastive encoder trained with early
+stopping; k-means on the embeddings of risky training keys;
 hold-out purity per cluster and one distance guardrail. Intermediate tables
 and every completed epoch are written below the shared folder, so a stopped
 run resumes where it left off.
@@ -14,7 +14,6 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import json
-import math
 from functools import cached_property
 
 import numpy as np
@@ -115,7 +114,7 @@ class DetectorTraining:
     def scaled(self, features: DataFrame) -> DataFrame:
         return features.withColumn("features", ft.scale_expr("features", *self.bounds))
 
-    # Encoder training, one Spark job per epoch, resumable.
+    # Encoder training, a few epochs in each Spark job, resumable.
 
     def _epoch_path(self, epoch: int) -> str:
         return f"{self.work}/encoder/epoch-{epoch:04d}.json"
@@ -137,31 +136,23 @@ class DetectorTraining:
             raise ValueError("no training rows for the encoder")
         d_in = len(self.spec)
         sharded = enc.shard_rows(train, n_rows, cfg).persist(StorageLevel.MEMORY_AND_DISK)
-        flat = enc.flatten(enc.init_weights(d_in, cfg))
+        flat = best_params = enc.flatten(enc.init_weights(d_in, cfg))
         state = enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0)
         history: list[tuple[int, float, bool]] = []
-        best_loss, best_params, wait = math.inf, flat, 0
-        epoch = 1
-        while epoch <= cfg.max_epochs:
-            rec = self._read_epoch(epoch)
+        progress = enc.Progress(cfg)
+        while not progress.done:
+            rec = self._read_epoch(progress.epoch + 1)
             if rec is None:
-                loss, flat, state = enc.run_epoch(sharded, flat, state, epoch, d_in, cfg)
-                write_text(self.spark, self._epoch_path(epoch), json.dumps(
-                    {"epoch": epoch, "loss": loss, "params": flat.tolist(), "m": state.m.tolist(),
-                     "v": state.v.tolist(), "t": state.t}))
-            else:
-                loss = rec["loss"]
-                flat = np.asarray(rec["params"])
-                state = enc.AdamState(np.asarray(rec["m"]), np.asarray(rec["v"]), rec["t"])
-            improved = loss < best_loss - cfg.min_delta
-            history.append((epoch, loss, improved))
+                for epoch, (loss, params, after) in enumerate(enc.run_epochs(sharded, flat, state, progress, d_in, cfg), progress.epoch + 1):
+                    write_text(self.spark, self._epoch_path(epoch), json.dumps(
+                        {"loss": loss, "params": params.tolist(), "m": after.m.tolist(), "v": after.v.tolist(), "t": after.t}))
+                continue
+            flat = np.asarray(rec["params"])
+            state = enc.AdamState(np.asarray(rec["m"]), np.asarray(rec["v"]), rec["t"])
+            improved = progress.add(rec["loss"])
+            history.append((progress.epoch, rec["loss"], improved))
             if improved:
-                best_loss, best_params, wait = loss, flat, 0
-            else:
-                wait += 1
-            if wait >= cfg.patience:
-                break
-            epoch += 1
+                best_params = flat
         sharded.unpersist()
         return history, enc.unflatten(best_params, d_in, cfg)
 

@@ -51,7 +51,8 @@ def test_small_gains_do_not_move_the_mark(spark, odd_dir, trained, monkeypatch):
     run, _ = trained
     # Made-up losses: the first and third epochs improve, the second and the last five gain too little.
     losses = [1.0, 0.999, 0.9975] + [0.9956] * 5
-    monkeypatch.setattr(enc, "run_epoch", lambda sharded, flat, state, epoch, d_in, cfg: (losses[epoch - 1], flat + epoch, state))
+    monkeypatch.setattr(enc, "run_epochs", lambda sharded, flat, state, progress, d_in, cfg: [
+        (losses[progress.epoch], flat + progress.epoch + 1, state)])
     again = DetectorTraining(spark, odd_dir, work_dir=tempfile.mkdtemp(prefix="detector-losses-"))
     again.features = run.features
     hist, weights = again.fit_encoder()
@@ -66,24 +67,24 @@ def test_training_writes_one_wide_table_and_splits_without_a_join(spark, odd_dir
     assert plan.count("Join ") == 2  # labels, means and categories
     shards = enc.shard_rows(run.features, 40, dataclasses.replace(run.params.encoder, batch_size=5, shard_batches=1))
     held = [sorted({r._shard for r in part}) for part in shards.select("_shard").rdd.glom().collect()]
-    assert held == [[i] for i in range(8)]
+    assert held == [[i, i + 4] for i in range(4)]  # eight shards for the session's four cores
 
 
 def test_resume_after_stop_matches_uninterrupted(spark, odd_dir, trained, monkeypatch):
     run, _ = trained
     work = tempfile.mkdtemp(prefix="detector-resume-")
     stopped = DetectorTraining(spark, odd_dir, work_dir=work)
-    original = enc.run_epoch
+    original = enc.run_epochs
 
-    def failing(sharded, flat, state, epoch, d_in, cfg):
-        if epoch == 3:
+    def failing(sharded, flat, state, progress, d_in, cfg):
+        if progress.epoch == 5:
             raise RuntimeError("stopped")
-        return original(sharded, flat, state, epoch, d_in, cfg)
+        return original(sharded, flat, state, progress, d_in, cfg)
 
-    monkeypatch.setattr(enc, "run_epoch", failing)
+    monkeypatch.setattr(enc, "run_epochs", failing)
     with pytest.raises(RuntimeError):
         stopped.fit_encoder()
-    monkeypatch.setattr(enc, "run_epoch", original)
+    monkeypatch.setattr(enc, "run_epochs", original)
     resumed = DetectorTraining(spark, odd_dir, work_dir=work).fit_encoder()
     assert [e for e, *_ in resumed[0]] == [e for e, *_ in run.encoder_fit[0]]
     assert np.allclose([x[1] for x in resumed[0]], [x[1] for x in run.encoder_fit[0]])

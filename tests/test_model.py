@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,23 +145,51 @@ def test_silhouette_matches_brute_force(spark):
     assert [tuple(r) for r in got] == [("all", 22, 0.0), ("cluster", 22, pytest.approx(float(np.mean(s)), abs=1e-9))]
 
 
-def test_epoch_is_partition_independent(spark):
+def test_epochs_equal_a_plain_loop_however_the_rows_are_spread(spark):
     rng = np.random.default_rng(1)
-    cfg = enc.EncoderConfig(hidden=6, projection=4, batch_size=8, shard_batches=2)
-    rows = [(f"k{i:03d}", [float(x) for x in rng.uniform(size=5)], int(i % 3 == 0)) for i in range(40)]
+    cfg = enc.EncoderConfig(hidden=6, projection=4, batch_size=8, shard_batches=1, group_shards=2, epochs_at_once=3)
+    rows = [(f"k{i:03d}", [float(x) for x in rng.uniform(size=5)], int(i % 3 == 0)) for i in range(150)]
     df = spark.createDataFrame(rows, "key string, features array<double>, tag int")
     flat = enc.flatten(enc.init_weights(5, cfg))
-
-    def fresh():
-        return enc.AdamState(np.zeros_like(flat), np.zeros_like(flat), 0)
-
-    a = enc.run_epoch(enc.shard_rows(df, 40, cfg), flat, fresh(), 1, 5, cfg)
-    b = enc.run_epoch(enc.shard_rows(df.repartition(7), 40, cfg), flat, fresh(), 1, 5, cfg)
-    assert a[0] == pytest.approx(b[0]) and np.allclose(a[1], b[1])
-    c = enc.run_epoch(enc.shard_rows(df, 40, cfg), flat, fresh(), 2, 5, cfg)
-    assert not np.allclose(a[1], c[1])
-    tree = enc.run_epoch(enc.shard_rows(df, 40, cfg), flat, fresh(), 1, 5, cfg, fan_in=2)
-    assert tree[0] == pytest.approx(a[0]) and np.allclose(tree[1], a[1]) and np.allclose(tree[2].v, a[2].v)
+    none = np.zeros_like(flat)
+    start = (flat, enc.AdamState(none, none, 0), enc.Progress(cfg), 5, cfg)
+    sharded = enc.shard_rows(df, len(rows), cfg)
+    found = enc.run_epochs(sharded, *start)
+    again = enc.run_epochs(enc.shard_rows(df.repartition(7), len(rows), cfg).repartitionById(2, F.col("_group") % 2), *start)
+    assert len(found) == len(again) == 3
+    for (loss, params, state), (loss2, params2, state2) in zip(found, again):
+        assert loss == loss2 and (params == params2).all() and (state.v == state2.v).all()
+
+    held = {}
+    for r in sharded.orderBy("key").collect():
+        held.setdefault(r._shard, []).append(r)
+    assert len(held) > 10
+    params, state = flat, enc.AdamState(none, none, 0)
+    for epoch, (loss, got, after) in enumerate(found, 1):
+        results = []
+        for shard in held.values():
+            order = pd.util.hash_pandas_object(pd.Series([f"{r.key}|{cfg.seed}|{epoch}" for r in shard]), index=False)
+            shard = [r for _, r in sorted(zip(order, shard), key=lambda pair: pair[0])]
+            p, s, losses = params.copy(), enc.AdamState(state.m, state.v, state.t), 0.0
+            for lo in range(0, len(shard), cfg.batch_size):
+                batch = shard[lo:lo + cfg.batch_size]
+                one, grads = enc.loss_and_grads(enc.unflatten(p, 5, cfg), np.array([r.features for r in batch]), np.array([r.tag for r in batch]), cfg.temperature)
+                p = enc.adam_step(p, enc.flatten(grads), s, cfg.learning_rate)
+                losses += one * len(batch)
+            results.append((len(shard), losses, p, s))
+        mean = lambda pick: sum(n * pick(p, s) for n, _, p, s in results) / len(rows)
+        params, state = mean(lambda p, s: p), enc.AdamState(mean(lambda p, s: s.m), mean(lambda p, s: s.v), max(s.t for *_, s in results))
+        assert loss == pytest.approx(sum(r[1] for r in results) / len(rows)) and np.allclose(got, params)
+        assert np.allclose(after.m, state.m) and np.allclose(after.v, state.v) and after.t == state.t
+
+
+def test_training_stops_in_the_middle_of_a_stage(spark):
+    cfg = enc.EncoderConfig(hidden=3, projection=2, patience=2, min_delta=100.0, epochs_at_once=10)
+    df = spark.createDataFrame([(f"k{i}", [i / 9, 1.0], i % 2) for i in range(9)], "key string, features array<double>, tag int")
+    flat = enc.flatten(enc.init_weights(2, cfg))
+    none = np.zeros_like(flat)
+    # The first loss always improves, the next two can't gain 100.
+    assert len(enc.run_epochs(enc.shard_rows(df, 9, cfg), flat, enc.AdamState(none, none, 0), enc.Progress(cfg), 2, cfg)) == 3
 
 
 def test_global_index_is_exact_over_partitions(spark):
