@@ -241,6 +241,7 @@ def run_epochs(sharded: DataFrame, flat: np.ndarray, state: AdamState, progress:
 
     def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         context = BarrierTaskContext.get()
+        alone = len(context.getTaskInfos()) == 1  # an exchange takes a second, whatever its size
         parts = [b for b in batches if len(b)]
         shards = [(group, g["key"].reset_index(drop=True), np.stack(g["features"].to_numpy()).astype(float), g["tag"].to_numpy())
                   for (group, _), g in (pd.concat(parts).groupby(["_group", "_shard"], sort=True) if parts else ())]
@@ -253,7 +254,7 @@ def run_epochs(sharded: DataFrame, flat: np.ndarray, state: AdamState, progress:
             for group, keys, x, y in shards:
                 groups.setdefault(group, []).append(_train_shard(keys, x, y, params, now, seen.epoch + 1, d_in, cfg))
             sums = b"".join(np.concatenate([[group], _summed(found)]).tobytes() for group, found in groups.items())
-            told = b"".join(map(base64.b64decode, context.allGather(base64.b64encode(sums).decode())))
+            told = sums if alone else b"".join(map(base64.b64decode, context.allGather(base64.b64encode(sums).decode())))
             rows = np.frombuffer(told).reshape(-1, 4 + 3 * len(flat))
             n, loss_sum, steps, *numbers = _summed(list(rows[np.argsort(rows[:, 0]), 1:]))
             params, m, v = np.split(np.asarray(numbers) / n, 3)

@@ -106,15 +106,11 @@ def split_keys(df: DataFrame, seed: int = 111, test_share: float = 0.25) -> Data
 
 
 def minmax_params(train: DataFrame, spec: list[tuple[int, str, str]], features: str = "features") -> DataFrame:
-    """Per-feature minimum and maximum of imputed training vectors (one pass, one row, then unpivoted)."""
-    n = len(spec)
-    elems = [F.coalesce(F.get(features, i), F.lit(MISSING)) for i in range(n)]
-    one = train.agg(*[F.min(e).alias(f"mn{i}") for i, e in enumerate(elems)],
-                    *[F.max(e).alias(f"mx{i}") for i, e in enumerate(elems)])
-    rows = F.array(*[F.struct(F.lit(p).cast("int").alias("position"), F.lit(name).alias("name"),
-                              F.col(f"mn{p}").cast("double").alias("min"), F.col(f"mx{p}").cast("double").alias("max"))
-                     for p, name, _ in sorted(spec)])
-    return one.select(F.inline(rows))
+    """(position, name, min, max) of each feature over the imputed training vectors; nothing without any vector."""
+    names = F.array(*[F.lit(name) for _, name, _ in sorted(spec)])
+    values = train.select(F.posexplode(features)).select("pos", F.coalesce("col", F.lit(MISSING)).alias("value"))
+    return values.groupBy(F.col("pos").alias("position")).agg(F.min("value").alias("min"), F.max("value").alias("max")).select(
+        "position", F.get(names, F.col("position")).alias("name"), "min", "max")
 
 
 def scale_expr(features: F.Column | str, mins: list[float], maxs: list[float]) -> F.Column:

@@ -6,6 +6,9 @@ they inline the risk table through the risk-table statements.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +16,14 @@ from riskloom.functions import as_date, ts_on_days
 from riskloom.operators import features as ft
 from riskloom.operators import sessions as ses
 from riskloom.operators.risk import risk_table_drift as drift_of
-from riskloom.plans.risk import _VALUE_STATS_BODY, build_risk_table, read_value_stats, risk_lookup, risk_table_dir
+from riskloom.plans.risk import _VALUE_STATS_BODY, build_risk_table, current_run, read_value_stats, risk_lookup, risk_table_dir
+from riskloom.plans.rollups import stored_rollups
 from riskloom.plans.schedule import DEFAULT_SCHEDULE, Schedule
 from riskloom.plans.sessions import SESSION_CATEGORY_MODES_SQL, SESSION_NUMERIC_MEANS_SQL, _modes_sql
-from riskloom.plans.store import job_dir
+from riskloom.plans.store import completion_info, mark_complete
 from riskloom.plans.training import DetectorTraining
-from riskloom.sources.tables import NUMERIC_COLUMNS, SIGNUP_CATEGORICALS, Tables
+from riskloom.session import stable_path
+from riskloom.sources.tables import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, SIGNUP_CATEGORICALS, Tables, table_path
 
 
 def risk_encode_categories(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,15 +63,31 @@ def impute_constants(spark: SparkSession, base_dir: str) -> DataFrame:
     return ft.impute_means(ses.numeric_means(Tables(spark, base_dir).session_numeric).drop("n_rows"))
 
 
+def snapshot_dir(spark: SparkSession, base_dir: str) -> str:
+    """The one folder of a categorical feed's snapshots, whatever its files are at the moment."""
+    return stable_path(spark, "audit_snapshot", hashlib.sha256(table_path(base_dir, "session_categorical").encode()).hexdigest()[:20])
+
+
+def read_snapshot(spark: SparkSession, out_dir: str, day) -> DataFrame:
+    """The snapshot that holds for a day."""
+    run = completion_info(spark, f"{out_dir}/days/{as_date(day).isoformat()}")["run"]
+    return spark.read.schema("key string, sessionid string, " + ", ".join(f"{c} string" for c in CATEGORICAL_COLUMNS) + ", day date").parquet(run).where(
+        F.col("day") == F.lit(as_date(day))).select("key", "sessionid", "day", *CATEGORICAL_COLUMNS)
+
+
 def audit_snapshot(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
-    """The run date's un-encoded categorical modes, written partitioned by day; a rerun replaces only that day."""
-    t = Tables(spark, base_dir)
+    """The run date's un-encoded categorical modes, written partitioned by day.
+
+    Every run writes a folder of its own; a small file per day names the one
+    that holds. A rerun, say with a corrected feed, so replaces that day alone,
+    and what an earlier run returned stays readable.
+    """
     day = schedule.run_date
-    modes = ses.category_modes(t.session_categorical.where(ts_on_days("date", day, day)))
-    path = job_dir(spark, "audit_snapshot", base_dir, ["session_categorical"], {})
-    modes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    back = spark.read.schema(modes.schema).parquet(path)
-    return back.where(F.col("day") == F.lit(as_date(day))).select("key", "sessionid", F.col("day").cast("date"), *[f"cat_feat{i}" for i in range(1, 28)])
+    out = snapshot_dir(spark, base_dir)
+    run = f"{out}/runs/{uuid.uuid4().hex}"
+    ses.category_modes(Tables(spark, base_dir).session_categorical.where(ts_on_days("date", day, day))).write.partitionBy("day").parquet(run)
+    mark_complete(spark, f"{out}/days/{as_date(day).isoformat()}", {"run": run})
+    return read_snapshot(spark, out, day)
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,9 +146,8 @@ def unseen_value_share(spark: SparkSession, base_dir: str, schedule: Schedule =
 def risk_table_drift(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE) -> DataFrame:
     """Per risk-table variable, how far the run date's values have moved from the table's sample, to know when to relearn it."""
     table = build_risk_table(spark, base_dir, schedule)
-    day = schedule.run_date
-    modes = ses.category_modes(Tables(spark, base_dir).session_categorical.where(ts_on_days("date", day, day)), SIGNUP_CATEGORICALS)
-    return drift_of(table, read_value_stats(spark, risk_table_dir(spark, base_dir, schedule)), modes)
+    modes = stored_rollups(spark, base_dir).modes(schedule.run_date).select(*SIGNUP_CATEGORICALS)
+    return drift_of(table, read_value_stats(spark, current_run(spark, risk_table_dir(spark, base_dir, schedule))), modes)
 
 
 # DuckDB statements for the deterministic feature jobs.

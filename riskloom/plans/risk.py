@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 from riskloom.operators import labels as lab
 from riskloom.operators import risk as rk
 from riskloom.plans.schedule import DEFAULT_SCHEDULE, Schedule
-from riskloom.plans.store import is_complete, job_dir, mark_complete, mark_incomplete
+from riskloom.plans.store import completion_info, job_dir, mark_complete
 from riskloom.session import scratch_path
 from riskloom.sources.tables import SIGNUP_CATEGORICALS, Tables
 
@@ -121,40 +122,43 @@ def risk_table_dir(spark: SparkSession, base_dir: str, schedule: Schedule = DEFA
                    {"schedule": dataclasses.asdict(schedule), "params": dataclasses.asdict(params)})
 
 
-def read_value_stats(spark: SparkSession, out: str) -> DataFrame:
-    stats = spark.read.parquet(f"{out}/value_stats")
+def read_value_stats(spark: SparkSession, run: str) -> DataFrame:
+    stats = spark.read.parquet(f"{run}/value_stats")
     return stats.select(*[F.col(f.name).cast(f.dataType) for f in rk.STATS_SCHEMA])
 
 
+def current_run(spark: SparkSession, out: str) -> str | None:
+    """The folder of the build that holds in ``out``; None before the first is complete."""
+    return completion_info(spark, out).get("run")
+
+
 def build_risk_table(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE,
                      params: RiskParams = RiskParams(), out_dir: str | None = None,
                      replace: bool = False) -> DataFrame:
     """Learn the risk table and write its outputs; returns the long risk table.
 
-    Outputs under ``out_dir``: ``value_stats`` (Parquet, partitioned by
-    variable, keeping '' apart from NULL), ``risk_table_json`` (one nested
-    record per variable) and ``risk_table`` (long Parquet). An existing
-    complete output for the same inputs is reused unless ``replace``; a rerun
-    overwrites the folder.
+    Every build writes a folder of its own below ``out_dir``: ``value_stats`` (Parquet,
+    partitioned by variable, keeping '' apart from NULL), ``risk_table_json`` (one
+    nested record per variable) and ``risk_table`` (long Parquet). A small file
+    names the build that holds, so a rerun leaves earlier results readable. A
+    complete build of the same inputs is reused unless ``replace``.
     """
     out = out_dir or risk_table_dir(spark, base_dir, schedule, params)
-    if not replace and is_complete(spark, out):
-        return spark.read.schema(rk.RISK_SCHEMA).parquet(f"{out}/risk_table")
-    mark_incomplete(spark, out)
-    build = RiskTableBuild(spark, base_dir, schedule, params)
-    build.stats.write.mode("overwrite").partitionBy("variable").parquet(f"{out}/value_stats")
-    stats = read_value_stats(spark, out)
-    screen = rk.screen_flat_variables(stats, params.flat_pct)
-    rep = rk.representative_values(
-        rk.top_frequent_values(stats, screen, params.top_n_frequency),
-        rk.top_risky_values(stats, screen, params.top_n_rate, params.min_count),
-        rk.coverage_values(stats, screen, params.coverage, params.coverage_limit), screen)
-    table = rk.risk_table(rep, stats)
-    table.write.mode("overwrite").parquet(f"{out}/risk_table")
-    table = spark.read.schema(rk.RISK_SCHEMA).parquet(f"{out}/risk_table")
-    rk.nest_risk_table(table).write.mode("overwrite").json(f"{out}/risk_table_json")
-    mark_complete(spark, out, {"alpha": build.alpha, "start": schedule.risk_start, "end": schedule.risk_end})
-    return table
+    run = current_run(spark, out)
+    if replace or run is None:
+        run = f"{out}/runs/{uuid.uuid4().hex}"
+        build = RiskTableBuild(spark, base_dir, schedule, params)
+        build.stats.write.partitionBy("variable").parquet(f"{run}/value_stats")
+        stats = read_value_stats(spark, run)
+        screen = rk.screen_flat_variables(stats, params.flat_pct)
+        rep = rk.representative_values(
+            rk.top_frequent_values(stats, screen, params.top_n_frequency),
+            rk.top_risky_values(stats, screen, params.top_n_rate, params.min_count),
+            rk.coverage_values(stats, screen, params.coverage, params.coverage_limit), screen)
+        rk.risk_table(rep, stats).write.parquet(f"{run}/risk_table")
+        rk.nest_risk_table(spark.read.schema(rk.RISK_SCHEMA).parquet(f"{run}/risk_table")).write.json(f"{run}/risk_table_json")
+        mark_complete(spark, out, {"run": run, "alpha": build.alpha, "start": schedule.risk_start, "end": schedule.risk_end})
+    return spark.read.schema(rk.RISK_SCHEMA).parquet(f"{run}/risk_table")
 
 
 def risk_lookup(spark: SparkSession, base_dir: str, schedule: Schedule = DEFAULT_SCHEDULE,

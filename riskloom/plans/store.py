@@ -51,11 +51,6 @@ def is_complete(spark: SparkSession, out_dir: str) -> bool:
     return completion_info(spark, out_dir).get("complete", False)
 
 
-def mark_incomplete(spark: SparkSession, out_dir: str) -> None:
-    """Called before an output is rewritten, so a run that dies meanwhile leaves no valid marker."""
-    write_text(spark, f"{out_dir}/{MARKER}", json.dumps({"complete": False}))
-
-
 def mark_complete(spark: SparkSession, out_dir: str, info: dict | None = None) -> None:
     write_text(spark, f"{out_dir}/{MARKER}",
                json.dumps({**(info or {}), "complete": True}, sort_keys=True, default=str))

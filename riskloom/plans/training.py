@@ -25,7 +25,9 @@ from riskloom.operators import clusters as cl
 from riskloom.operators import encoder as enc
 from riskloom.operators import features as ft
 from riskloom.operators.risk import RiskLookup
+from riskloom.operators.rollups import labelled_days
 from riskloom.plans.risk import RISK_INPUTS, RiskParams, build_risk_table
+from riskloom.plans.rollups import Rollups, stored_rollups
 from riskloom.plans.schedule import DEFAULT_SCHEDULE, Schedule
 from riskloom.plans.store import is_complete, job_dir, mark_complete
 from riskloom.session import read_text, write_text
@@ -62,7 +64,7 @@ class DetectorTraining:
                  params: DetectorParams = DetectorParams(), work_dir: str | None = None,
                  feeds: tuple[str, str, str] = FEEDS):
         self.spark, self.base_dir, self.schedule, self.params = spark, base_dir, schedule, params
-        self.tables = Tables(spark, base_dir, dict(zip(FEEDS, feeds)))
+        self.feeds, self.tables = feeds, Tables(spark, base_dir, dict(zip(FEEDS, feeds)))
         self.work = work_dir or job_dir(spark, "detector", base_dir, [*feeds, *RISK_INPUTS],
                                         {"schedule": dataclasses.asdict(schedule),
                                          "params": dataclasses.asdict(params)})
@@ -86,10 +88,13 @@ class DetectorTraining:
     def spec(self) -> list[tuple[int, str, str]]:
         return ft.feature_spec(self.lookup.variables)
 
+    @cached_property
+    def rollups(self) -> Rollups:
+        return stored_rollups(self.spark, self.base_dir, *self.feeds[:2])
+
     def labelled_features(self, first: str, last: str) -> DataFrame:
         """key, sessionid, day, tag, split and raw (unscaled) features of the labelled session-days in [first, last]."""
-        t = self.tables
-        rows = ft.training_set(t.session_tags, t.session_numeric, t.session_categorical, self.lookup, first, last)
+        rows = labelled_days(self.rollups.days(first, last), self.tables.session_tags, self.lookup, first, last)
         return ft.split_keys(ft.select_features(rows, self.spec, keep=["key", "sessionid", "day", "tag"]),
                              self.params.split_seed, self.params.test_share)
 
@@ -119,9 +124,12 @@ class DetectorTraining:
     def _epoch_path(self, epoch: int) -> str:
         return f"{self.work}/encoder/epoch-{epoch:04d}.json"
 
-    def _read_epoch(self, epoch: int) -> dict | None:
+    def _read_epoch(self, epoch: int) -> tuple[float, np.ndarray, enc.AdamState] | None:
         text = read_text(self.spark, self._epoch_path(epoch))
-        return json.loads(text) if text else None
+        if not text:
+            return None
+        held = json.loads(text)
+        return held["loss"], np.asarray(held["params"]), enc.AdamState(np.asarray(held["m"]), np.asarray(held["v"]), held["t"])
 
     def fit_encoder(self) -> tuple[list[tuple[int, float, bool]], dict[str, np.ndarray]]:
         """Train (or resume) the encoder; returns (epoch, loss, improved) per epoch and the best epoch's weights.
@@ -141,18 +149,16 @@ class DetectorTraining:
         history: list[tuple[int, float, bool]] = []
         progress = enc.Progress(cfg)
         while not progress.done:
-            rec = self._read_epoch(progress.epoch + 1)
-            if rec is None:
-                for epoch, (loss, params, after) in enumerate(enc.run_epochs(sharded, flat, state, progress, d_in, cfg), progress.epoch + 1):
-                    write_text(self.spark, self._epoch_path(epoch), json.dumps(
-                        {"loss": loss, "params": params.tolist(), "m": after.m.tolist(), "v": after.v.tolist(), "t": after.t}))
-                continue
-            flat = np.asarray(rec["params"])
-            state = enc.AdamState(np.asarray(rec["m"]), np.asarray(rec["v"]), rec["t"])
-            improved = progress.add(rec["loss"])
-            history.append((progress.epoch, rec["loss"], improved))
-            if improved:
-                best_params = flat
+            done = self._read_epoch(progress.epoch + 1)
+            epochs = [done] if done else enc.run_epochs(sharded, flat, state, progress, d_in, cfg)
+            for loss, flat, state in epochs:
+                improved = progress.add(loss)
+                history.append((progress.epoch, loss, improved))
+                if improved:
+                    best_params = flat
+                if not done:
+                    write_text(self.spark, self._epoch_path(progress.epoch), json.dumps(
+                        {"loss": loss, "params": flat.tolist(), "m": state.m.tolist(), "v": state.v.tolist(), "t": state.t}))
         sharded.unpersist()
         return history, enc.unflatten(best_params, d_in, cfg)
 

@@ -1,8 +1,9 @@
 """Validated loads of the numeric and categorical feeds: a clean table and a quarantine.
 
 Every input row lands in exactly one of the two outputs. Both are partitioned
-by export day, so a rerun for an export day replaces exactly the rows which that
-export carried, also where it now has none for one of the outputs.
+by export day, the clean table by the rows' own day as well. A rerun for an export
+day replaces exactly the rows which that export carried, also where it now has
+none for one of the outputs or days.
 """
 
 from __future__ import annotations
@@ -50,27 +51,30 @@ def split_categorical(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _export_files(spark: SparkSession, path: str) -> dict[str, list]:
-    """The files below ``path`` by partition folder."""
+def _partition_files(spark: SparkSession, path: str) -> dict[str, list]:
+    """The files below ``path`` by partition folder, from ``export_date=`` on."""
     found: dict[str, list] = {}
     for file in list_files(spark, path):
         if "/export_date=" in file[0]:
-            found.setdefault(file[0].rsplit("/export_date=", 1)[1].split("/")[0], []).append(file)
+            found.setdefault("export_date=" + file[0].rsplit("/export_date=", 1)[1].rsplit("/", 1)[0], []).append(file)
     return found
 
 
-def replace_exports(df: DataFrame, path: str, export_dates: list) -> None:
-    """Write ``df`` partitioned by export day, leaving no older row of ``export_dates`` in ``path``."""
+def replace_exports(df: DataFrame, path: str, export_dates: list, within: tuple[str, ...] = ()) -> None:
+    """Write ``df`` partitioned by export day and ``within``, leaving no older row of ``export_dates`` in ``path``.
+
+    Spark deals out each partition by its size, so a large export is written by many tasks.
+    """
     spark = df.sparkSession
-    before = _export_files(spark, path)
-    (df.repartition("export_date", F.pmod(F.xxhash64("sessionid", "date"), F.lit(8)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date").parquet(path))
-    after = _export_files(spark, path)
-    for date in export_dates:
-        folder = "__HIVE_DEFAULT_PARTITION__" if date is None else str(date)
-        if folder in before and before[folder] == after.get(folder):
-            (df.drop("export_date").limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
-             .parquet(f"{path}/export_date={folder}"))
+    before = _partition_files(spark, path)
+    (df.hint("rebalance", "export_date", *within)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("export_date", *within).parquet(path))
+    after = _partition_files(spark, path)
+    replaced = {f"export_date={'__HIVE_DEFAULT_PARTITION__' if date is None else date}" for date in export_dates}
+    for folder, files in before.items():
+        if folder.split("/")[0] in replaced and files == after.get(folder):
+            (df.drop("export_date", *within).limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .parquet(f"{path}/{folder}"))
 
 
 def read_clean(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
@@ -83,5 +87,5 @@ def load_feed(raw: DataFrame, kind: str, clean_path: str, quarantine_path: str,
         raw = raw.where(F.col("export_date").isin(list(export_dates)))
     good, bad = split_numeric(raw) if kind == "numeric" else split_categorical(raw)
     dates = [r.export_date for r in raw.select("export_date").distinct().collect()] + list(export_dates or [])
-    replace_exports(good, clean_path, dates)
+    replace_exports(good, clean_path, dates, within=("day",))
     replace_exports(bad, quarantine_path, dates)

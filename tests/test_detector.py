@@ -11,6 +11,7 @@ import pytest
 
 from riskloom.operators import encoder as enc
 from riskloom.plans import scoring as sc
+from riskloom.plans.rollups import stored_rollups
 from riskloom.plans.training import DetectorTraining
 from riskloom.sources.model_store import load_model, save_model
 from riskloom.sources.tables import Tables
@@ -104,7 +105,7 @@ def test_training_rows_embed_the_same_in_scoring(spark, odd_dir, trained):
     run, model = trained
     emb = {r.key: r.embedding for r in run.embedded.collect()}
     day = "2025-10-10"
-    feats = sc.scoring_features(Tables(spark, odd_dir), model, day)
+    feats = sc.scoring_features(stored_rollups(spark, odd_dir).days(day), model)
     scored = enc.embed_frame(feats, model.weights, keep=["key"]).collect()
     common = [r for r in scored if r.key in emb]
     assert common
