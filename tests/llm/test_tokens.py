@@ -52,22 +52,23 @@ def test_token_ids_decode_to_the_text(odd_docs):
 
 def test_spliced_chunks_count_like_the_whole():
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    library = Tokenizer.from_str(token_counts.read_tokenizer())
+    library, counter = Tokenizer.from_str(token_counts.read_tokenizer()), token_counts.Counter(token_counts.read_tokenizer())
     rng = random.Random(4)
     texts = [_noise(rng, 3000), "x" * 900, "the cat <|endoftext|> sat" * 60, " " * 700 + "end", "ab12" * 300,
              "word <|endoftext|>" * 20, "中文" * 400, "é\n\n  é" * 200, "z" * 500 + " tail " * 50]
     for text in texts:
         whole = len(library.encode(text, add_special_tokens=False))
         for chunk, overlap in ((40, 5), (64, 16), (500, 20)):
-            assert token_counts.count_tokens(library, text, chunk, overlap) == whole, (text[:30], chunk)
+            assert counter.count(text, chunk, overlap) == whole, (text[:30], chunk)
 
 
-def test_units_count_like_the_whole():
-    library = Tokenizer.from_str(token_counts.read_tokenizer())
+def test_odd_characters_count_like_the_tokenizer_file_says():
+    library, counter = Tokenizer.from_str(token_counts.read_tokenizer()), token_counts.Counter(token_counts.read_tokenizer())
     rng = random.Random(6)
-    texts = ["".join(rng.choice("ab1!'s <|>\n\t\r \xa0\x1c\x85\u2003é") for _ in range(60)) for _ in range(3000)]
-    texts += ["a <|endoftext|> b", "a<|endoftext|>  b", " ", "", "  \xa0  "]
-    assert token_counts.UnitCounts(library).count(texts) == [len(library.encode(t, add_special_tokens=False)) for t in texts]
+    texts = ["".join(rng.choice("ab1!'s <|>\n\t\r \xa0\x1c\x85\u2003é²½ٻ\u0301😀") for _ in range(60)) for _ in range(3000)]
+    texts += ["a <|endoftext|> b", "a<|endoftext|>  b", " ", "", "  \xa0  ", "<|endoftext|>" * 5]
+    for chunk in (16_384, 30):
+        assert [counter.count(t, chunk, 4) for t in texts] == [len(library.encode(t, add_special_tokens=False)) for t in texts]
 
 
 def test_token_counts_of_documents(documents, odd_docs, no_docs):
