@@ -122,6 +122,35 @@ def holdout_report(scored: DataFrame, clusters: DataFrame, neg_weight: float = 6
                        F.try_divide("flagged_pos", risky_keys).alias("recall"))
 
 
+def explain_clusters(scored: DataFrame, variables: list[str]) -> DataFrame:
+    """For each cluster, how much more common every value is among its selected session-days than among all.
+
+    ``scored`` has a row per session-day: cluster, selected and the columns
+    ``variables``, of which NULL counts as ''. Values are counted once by
+    cluster, and these counts, written below the shared folder, add up to the rest.
+    """
+    from riskloom.session import scratch_path
+
+    spark = scored.sparkSession
+    pairs = F.array(*[F.struct(F.lit(v).alias("variable"), F.coalesce(v, F.lit("")).alias("value")) for v in variables])
+    path = scratch_path(spark, "cluster_values")
+    scored.select(F.when(F.col("selected"), F.col("cluster")).alias("cluster"), F.inline(pairs)).groupBy(
+        "variable", "value", "cluster").agg(F.count(F.lit(1)).alias("keys")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    # Every session-day has one value of each variable, so one variable tells the sizes.
+    sizes = {r.cluster: r["keys"] for r in counts.where(F.col("variable") == variables[0]).groupBy("cluster").agg(F.sum("keys").alias("keys")).collect()}
+    flagged = counts.where("cluster IS NOT NULL").withColumnRenamed("keys", "flagged_keys")
+    if sizes.keys() <= {None}:
+        size = F.lit(None).cast("bigint")
+    else:
+        size = F.create_map(*[F.lit(x) for c, n in sizes.items() if c is not None for x in (c, n)])[F.col("cluster")]
+    every = counts.groupBy("variable", "value").agg(F.sum("keys").alias("all_keys"))
+    shares = flagged.join(every, ["variable", "value"]).withColumns({
+        "flagged_share": F.col("flagged_keys") / size, "all_share": F.col("all_keys") / F.lit(max(1, sum(sizes.values())))})
+    return shares.select("cluster", "variable", "value", "flagged_keys", "flagged_share", "all_keys", "all_share",
+                         (F.col("flagged_share") / F.col("all_share")).alias("lift"))
+
+
 def select_risky(assigned: DataFrame, risky_clusters: list[int], guardrail: float | None) -> DataFrame:
     """Rows whose cluster is risky and whose distance is within the guardrail (inclusive)."""
     if guardrail is None or not risky_clusters:

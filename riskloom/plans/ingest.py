@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions import ts_on_days
+from riskloom.operators import sessions as ses
 from riskloom.plans.schedule import DEFAULT_SCHEDULE, Schedule
 from riskloom.session import scratch_path
 from riskloom.sources import csv_shards as csv
@@ -61,6 +64,21 @@ def load_categorical_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return feeds.read_clean(spark, f"{out}/clean", _categorical_schema(), feeds.CATEGORICAL_CLEAN)
 
 
+def profile_export_day(spark: SparkSession, folder: str, prefix: str, day: str, out: str) -> DataFrame:
+    """One row per session-day with its row count and un-encoded modes, from the export files of ``day`` alone.
+
+    Opens only the files below ``<folder>/<prefix><yyyy-MM-dd>.csv`` and leaves out
+    their rows of other days. The profile is written to ``<out>/profile`` for later
+    review, beside the clean rows and the quarantine.
+    """
+    rows = csv.load_export_files(spark, folder, f"{out}/clean", f"{out}/quarantine", within=f"{prefix}{day}.csv")
+    rows = rows.where(ts_on_days("date", day, day))
+    counts = rows.groupBy(*ses.GROUP).agg(F.count(F.lit(1)).alias("n_rows"))
+    profile = ses.category_modes(rows).join(counts, ses.GROUP).select("key", *ses.GROUP, "n_rows", *CATEGORICAL_COLUMNS)
+    profile.write.mode("overwrite").parquet(f"{out}/profile")
+    return spark.read.schema(profile.schema).parquet(f"{out}/profile")
+
+
 # DuckDB statements. RE2 has no possessive quantifiers; the patterns match
 # the same lines.
 _FIELD_RE = '(?:"(?:[^"]|"")*"|[^",]*)'

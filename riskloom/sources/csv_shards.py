@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import day_of, key_of
-from riskloom.session import absolute_path
+from riskloom.session import absolute_path, path_exists
 from riskloom.sources.tables import CATEGORICAL_COLUMNS
 
 # One field: a quoted field with doubled quotes inside, or an unquoted field
@@ -101,29 +101,35 @@ def quarantine(classified: DataFrame) -> DataFrame:
         "shard", "line_no", "line", F.col("line_class").alias("reason"))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, within: str = "") -> DataFrame:
     """(shard, line_no, line) of every text file below ``folder``; shard is the file's path from there.
 
+    Only files below the subfolder ``within`` are listed and opened; there may be none.
+
     Spark splits large files, so only a file's first line has a number, 1; the
     others have 0. Both reads of the files below split them alike.
     """
     place = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"))
+    if not path_exists(spark, f"{folder}/{within}"):
+        return spark.createDataFrame([], "shard string, line_no int, line string")
     root = absolute_path(spark, folder) + "/"
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(folder)
+    lines = (spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(f"{folder}/{within}")
              .select(F.substring(path, F.locate(root, path) + len(root), F.length(path)).alias("shard"), place.alias("place"), F.col("value").alias("line")))
     first = lines.where(F.col("place.block") == 0).groupBy("shard").agg(F.min("place").alias("first"))
     return lines.join(first, "shard").select("shard", (F.col("place") == F.col("first")).cast("int").alias("line_no"), "line")
 
 
-def load_export_files(spark: SparkSession, folder: str, clean: str, quarantined: str) -> DataFrame:
+def load_export_files(spark: SparkSession, folder: str, clean: str, quarantined: str, within: str = "") -> DataFrame:
     """Load every CSV export file below ``folder``, whatever its header, into one typed table at ``clean``.
 
+    ``within`` restricts it to a subfolder, such as one day's exports.
+
     A row needs a sessionid and a date such as 2025-10-30 12:00:00, with a space
     or T before the time and with or without a fraction. Other lines go to
     ``quarantined`` as (shard, line, reason). Both outputs are replaced whole.
     """
-    classified = classify_lines(read_lines(spark, folder))
+    classified = classify_lines(read_lines(spark, folder, within))
     written = F.col("_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$")
     rows = kept_rows(classified, OUTPUT_COLUMNS, also=("line",)).withColumnRenamed("date", "_date").withColumn(
         "date", F.when(written, F.col("_date").try_cast("timestamp_ntz")))

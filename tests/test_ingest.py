@@ -121,3 +121,19 @@ def test_export_files_load_whatever_their_header_and_split(spark, tmp_path):
     bad = sorted((r.shard, r.reason) for r in spark.read.parquet(str(tmp_path / "bad")).collect())
     assert bad == [("a b+c.csv/part-0.csv", x) for x in ["bad_date", "bad_quote", "blank", "no_sessionid", "repeated_header"]] + [
         ("files/x.csv", "bad_date")]
+
+
+def test_a_day_is_profiled_from_its_own_files(spark, tmp_path):
+    from riskloom.plans.ingest import profile_export_day
+
+    # Made-up exports: a file of the day in two parts, and a damaged one of another day.
+    (tmp_path / "day_2025-10-30.csv").mkdir()
+    (tmp_path / "day_2025-10-29.csv").mkdir()
+    header = "sessionid,date,cat_feat1\n"
+    (tmp_path / "day_2025-10-30.csv" / "a.csv").write_text(header + "s1,2025-10-30 10:00:00,x\ns1,2025-10-30 10:00:00,y\n")
+    (tmp_path / "day_2025-10-30.csv" / "b.csv").write_text(header + "s1,2025-10-30 23:00:00,y\ns1,2025-10-29 10:00:00,x\ns2,2025-10-30 10:00:00,\n")
+    (tmp_path / "day_2025-10-29.csv" / "c.csv").write_bytes(b"\xff\x00sessionid,date\ns3,2025-10-30 10:00:00\n")
+    rows = profile_export_day(spark, str(tmp_path), "day_", "2025-10-30", str(tmp_path / "out")).collect()
+    assert sorted((r.key, r.n_rows, r.cat_feat1, r.cat_feat2) for r in rows) == [("s1-2025-10-30", 3, "y", ""), ("s2-2025-10-30", 1, "", "")]
+    assert {r.shard for r in spark.read.parquet(str(tmp_path / "out" / "clean")).collect()} == {"day_2025-10-30.csv/a.csv", "day_2025-10-30.csv/b.csv"}
+    assert profile_export_day(spark, str(tmp_path), "day_", "2025-10-28", str(tmp_path / "none")).count() == 0

@@ -235,3 +235,14 @@ def test_radius_approx_keeps_its_rank_bound_in_small_clusters(spark):
     for r in found:
         h = (r.n - 1) * r.purity
         assert math.floor(h - 0.01 * r.n) <= r.radius <= math.ceil(h + 0.01 * r.n)
+
+
+def test_explained_clusters_compare_flagged_values_with_all(spark):
+    rows = [(0, True, "a", "x"), (0, True, "a", None), (0, False, "b", ""), (1, True, "b", "x"), (1, False, "a", "x"), (2, False, "c", "y")]
+    scored = spark.createDataFrame(rows, "cluster int, selected boolean, cat_feat1 string, cat_feat2 string")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in cl.explain_clusters(scored, ["cat_feat1", "cat_feat2"]).collect()}
+    assert found == {(0, "cat_feat1", "a"): (2, 1.0, 3, 0.5, 2.0), (1, "cat_feat1", "b"): (1, 1.0, 2, pytest.approx(1 / 3), pytest.approx(3.0)),
+                     (0, "cat_feat2", "x"): (1, 0.5, 3, 0.5, 1.0), (0, "cat_feat2", ""): (1, 0.5, 2, pytest.approx(1 / 3), pytest.approx(1.5)),
+                     (1, "cat_feat2", "x"): (1, 1.0, 3, 0.5, 2.0)}
+    assert cl.explain_clusters(scored.where("NOT selected"), ["cat_feat1"]).count() == 0
+    assert cl.explain_clusters(scored.where("false"), ["cat_feat1"]).count() == 0
