@@ -65,7 +65,7 @@ def test_small_gains_do_not_move_the_mark(spark, odd_dir, trained, monkeypatch):
 def test_training_writes_one_wide_table_and_splits_without_a_join(spark, odd_dir, trained):
     run, _ = trained
     plan = run.labelled_features("2025-10-01", "2025-10-02")._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join ") == 2  # labels, means and categories
+    assert plan.count("Join ") == 1  # the labels; means and categories are stored together
     shards = enc.shard_rows(run.features, 40, dataclasses.replace(run.params.encoder, batch_size=5, shard_batches=1))
     held = [sorted({r._shard for r in part}) for part in shards.select("_shard").rdd.glom().collect()]
     assert held == [[i, i + 4] for i in range(4)]  # eight shards for the session's four cores
