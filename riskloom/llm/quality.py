@@ -18,8 +18,10 @@ from riskloom.llm.texts import staged
 WHITE = "\x20\x09\x0A\x0B\x0C\x0D"
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 3
-#: Each measure and the least distance from the group's middle that can count as unusual.
-MEASURES = {"chars_per_word": 3.0, "symbols_per_word": 0.2, "repeated_lines": 0.6, "repeated_words": 0.4}
+#: How many times the distance between its group's quartiles a measure may lie from the middle.
+SPREAD = 8.0
+#: Each measure and the least distance from the middle that can count as unusual, for groups in which most documents are alike.
+MEASURES = {"chars_per_word": 1.0, "symbols_per_word": 0.2, "repeated_lines": 0.6, "repeated_words": 0.4}
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -70,7 +72,7 @@ def _measures() -> dict[str, Column]:
             "repeated_lines": F.col("n_dup_lines") / lines, "repeated_words": F.col("n_repeat_words") / words}
 
 
-def group_limits(measured: DataFrame, spread: float = 5.0) -> DataFrame:
+def group_limits(measured: DataFrame, spread: float = SPREAD) -> DataFrame:
     """(lang, source, <measure>_low, <measure>_high ...) from a sketch of each measure in each group.
 
     The limits lie ``spread`` times the distance between the quartiles from the
@@ -88,7 +90,7 @@ def group_limits(measured: DataFrame, spread: float = 5.0) -> DataFrame:
     return quartiles.select("lang", "source", *limits)
 
 
-def judge_quality(docs: DataFrame, spread: float = 5.0, least_words: int = 50, most_repeated: int = 50) -> DataFrame:
+def judge_quality(docs: DataFrame, spread: float = SPREAD, least_words: int = 50, most_repeated: int = 50) -> DataFrame:
     """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept) for every document.
 
     A document fails the fixed rules with fewer than ``least_words`` words or
