@@ -8,7 +8,7 @@ owners that have it anywhere in the corpus. All of it is Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.texts import staged
@@ -28,40 +28,30 @@ KINDS = ("assign", "access", "hex")
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Every match of a kind as (start, end, kind, value), in code points, end exclusive.
+    """Every match of a kind as (kind, nth, gap, length, secret), in code points; ``gap`` is the text since the match before.
 
-    The texts between the matches, which ``split`` gives, tell where these are.
+    ``secret`` is the SHA-256 of the value, so that none leaves the texts, and
+    NULL for a match that is too short to count.
     """
     pattern = PATTERNS[kind]
-    none = F.expr("cast(array() as array<struct<start:int,end:int,kind:string,value:string>>)")
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.split(text, pattern, -1).alias("gap"))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        found = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+    def measured(pair: Column, nth: Column) -> Column:
+        value = F.regexp_replace(pair["match"], f"^{ASSIGN_KEY}", "") if kind == "assign" else pair["match"]
+        secret = F.when(F.length(value) >= ASSIGN_LEAST, F.sha2(value, 256))
+        return F.struct(F.lit(kind).alias("kind"), nth.alias("nth"), F.length(pair["gap"]).alias("gap"),
+                        F.length(pair["match"]).alias("length"), secret.alias("secret"))
 
-    located = F.aggregate(F.filter(pairs, lambda p: p["match"].isNotNull()),
-                          F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda state: state["found"])
-    return F.when(text.rlike(pattern), located).otherwise(none)
+    none = F.expr("cast(array() as array<struct<kind:string,nth:int,gap:int,length:int,secret:string>>)")
+    return F.when(text.rlike(pattern), F.transform(F.filter(pairs, lambda p: p["match"].isNotNull()), measured)).otherwise(none)
 
 
 def secret_candidates(docs: DataFrame, owner: str = "source", repository: tuple[str, ...] = ("source", "lang")) -> DataFrame:
-    """(row, doc_id, owner, repository, found) for every document; found lists (start, end, kind, secret).
-
-    ``secret`` is the SHA-256 of the value, so that none leaves the texts.
-    """
+    """(row, doc_id, owner, repository, found) for every document; found lists the matches of every kind in turn."""
     text = F.coalesce("text", F.lit(""))
-    found = F.concat(*(_matches(text, kind) for kind in PATTERNS))
-    value = lambda m: F.when(m["kind"] == "assign", F.regexp_replace(m["value"], f"^{ASSIGN_KEY}", "")).otherwise(m["value"])
-    hashed = F.transform(found, lambda m: F.struct(
-        m["start"].alias("start"), m["end"].alias("end"), m["kind"].alias("kind"),
-        F.length(value(m)).alias("size"), F.sha2(value(m), 256).alias("secret")))
-    kept = F.filter(hashed, lambda m: (m["kind"] != "assign") | (m["size"] >= ASSIGN_LEAST))
     return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col(owner).cast("string").alias("owner"),
-                       F.to_json(F.struct(*repository)).alias("repository"), kept.alias("found"))
+                       F.to_json(F.struct(*repository)).alias("repository"), F.concat(*(_matches(text, kind) for kind in PATTERNS)).alias("found"))
 
 
 def ownership(candidates: DataFrame, copied_owners: int = 3) -> DataFrame:
@@ -70,18 +60,24 @@ def ownership(candidates: DataFrame, copied_owners: int = 3) -> DataFrame:
     Candidates are first reduced to distinct places, so that one secret in a
     third of all documents is no burden.
     """
-    places = candidates.select("owner", "repository", F.explode("found.secret").alias("secret")).distinct()
+    places = candidates.select("owner", "repository", F.explode("found.secret").alias("secret")).where("secret is not null").distinct()
     owners = places.groupBy("secret", "owner").agg(F.count(F.lit(1)).alias("repositories"))
     return owners.groupBy("secret").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")).select(
         "*", (F.col("owners") >= copied_owners).alias("copied"))
 
 
-def _listed(found: Column) -> Column:
-    """kind:start:end of every match by start, then kind in the order of ``PATTERNS``."""
-    rank = lambda m: F.array_position(F.array(*map(F.lit, PATTERNS)), m["kind"])
-    ordered = F.sort_array(F.transform(found, lambda m: F.struct(
-        m["start"].alias("start"), rank(m).alias("rank"), m["end"].alias("end"), m["kind"].alias("kind"))))
-    return F.array_join(F.transform(ordered, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"])), ",")
+def _located(matches: DataFrame) -> DataFrame:
+    """The matches that count, with their place and whether one of a telling name or form overlaps them.
+
+    Places are running totals over each text's matches, so their cost grows with the matches and no faster.
+    """
+    ends = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "kind").orderBy("nth"))
+    placed = matches.repartition("row").withColumn("end", ends).withColumn("start", F.col("end") - F.col("length"))
+    telling = F.col("kind") != "bare"
+    last_end = F.max(F.when(telling, F.col("end"))).over(Window.partitionBy("row").orderBy("start"))
+    next_start = F.min(F.when(telling, F.col("start"))).over(Window.partitionBy("row").orderBy(F.desc("start")))
+    return placed.where("secret is not null").withColumn("overlapped", F.coalesce(last_end > F.col("start"), F.lit(False))
+                                                         | F.coalesce(next_start < F.col("end"), F.lit(False)))
 
 
 def scan_secrets(docs: DataFrame, copied_owners: int = 3) -> DataFrame:
@@ -97,17 +93,17 @@ def scan_secrets(docs: DataFrame, copied_owners: int = 3) -> DataFrame:
     """
     rows = staged(secret_candidates(docs), "secret_candidates")
     known = staged(ownership(rows, copied_owners), "secret_owners")
-    one = F.explode("found").alias("m")
-    judged = rows.select("row", "doc_id", one).select("row", "doc_id", "m.*").join(known, "secret").groupBy("row", "doc_id").agg(
-        F.collect_list(F.struct("start", "end", "kind", "owners", "copied")).alias("found"))
-    empty = rows.where(F.size("found") == 0).select(
-        "row", "doc_id", F.expr("cast(array() as array<struct<start:int,end:int,kind:string,owners:bigint,copied:boolean>>)").alias("found"))
-    base = F.filter("found", lambda m: m["kind"] != "bare")
-    split = judged.unionAll(empty).select("doc_id", "found", base.alias("base"))
-    live = F.filter("found", lambda m: (m["kind"] == "bare") & (m["owners"] == 1) & ~F.exists(
-        "base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    count = lambda column, test: F.size(F.filter(column, lambda m: test(m))).cast("bigint")
-    return split.select("doc_id", "base", F.concat("base", live).alias("all")).select(
-        "doc_id", *(count("base", lambda m, k=k: m["kind"] == k).alias(f"n_{k}") for k in KINDS),
-        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("all")).alias("spans"),
-        count("all", lambda m: m["owners"] == 1).alias("n_live"), count("all", lambda m: m["copied"]).alias("n_copied"))
+    matches = rows.select("row", "doc_id", F.explode("found").alias("m")).select("row", "doc_id", "m.*").join(known, "secret", "left")
+    base = F.col("kind") != "bare"
+    every = base | ((F.col("owners") == 1) & ~F.col("overlapped"))
+    rank = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
+    span = F.struct("start", rank.alias("rank"), "end", "kind")
+    listed = lambda which: F.array_join(F.transform(F.sort_array(F.collect_list(F.when(which, span))), lambda m: F.concat_ws(
+        ":", m["kind"], m["start"], m["end"])), ",")
+    found = _located(matches).groupBy("row").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KINDS), listed(base).alias("base"), listed(every).alias("spans"),
+        F.count_if(every & (F.col("owners") == 1)).alias("n_live"), F.count_if(every & F.col("copied")).alias("n_copied"))
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return rows.select("row", "doc_id").join(found, "row", "left").select(
+        "doc_id", *(count(f"n_{kind}") for kind in KINDS), F.sha2(F.coalesce("base", F.lit("")), 256).alias("base_sha256"),
+        F.coalesce("spans", F.lit("")).alias("spans"), count("n_live"), count("n_copied"))
