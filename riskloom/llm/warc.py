@@ -10,11 +10,13 @@ equal payloads one is stored, and the others refer to it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import io
 import uuid
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.llm.texts import map_batches
+from riskloom.session import list_files
 
 #: Header lines of version 1, until an archive's first record says what it has.
 ARC_FIELDS = [b"URL", b"IP-address", b"Archive-date", b"Content-type", b"Archive-length"]
 NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:arc-record")
 #: HTTP header that carries a record's number in the table it came from.
 KEY_HEADER = "X-Record-Key"
-RECORDS_PER_FILE = 5000
+NO_RECORD = gzip.compress(b"", mtime=0)
 PARSED = {"key": pa.int64(), "id": pa.string(), "digest": pa.string(), "size": pa.int64(), "url": pa.string(), "ip": pa.string(),
           "date": pa.string(), "kind": pa.string(), "mime": pa.string(), "block_digest": pa.string(), "head_digest": pa.string(),
           "head": pa.binary(), "payload": pa.binary()}
@@ -39,14 +42,10 @@ def sha1(data: bytes) -> str:
     return base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def unpacked(content: bytes) -> bytes:
-    """The content of a file that may be gzipped, as one member or one for each record."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
-        member = zlib.decompressobj(31)
-        parts.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(parts) if parts else content
+def opened(content: bytes) -> BinaryIO:
+    """The content of a file that may be gzipped, as one member or one for each record, to be read in pieces."""
+    raw = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=raw) if content[:2] == b"\x1f\x8b" else raw
 
 
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[bytes, bytes], bytes]]:
@@ -72,7 +71,7 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[bytes, bytes], bytes
 
 
 def _parsed(path: str, content: bytes, whole: bool) -> Iterator[tuple]:
-    for at, fields, block in arc_records(unpacked(content)):
+    for at, fields, block in arc_records(opened(content).read()):
         http = block.startswith(b"HTTP/")
         head, gap, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
         found = [x.split(b":", 1)[1] for x in head.split(b"\r\n") if x.lower().startswith(KEY_HEADER.lower().encode() + b":")]
@@ -101,8 +100,8 @@ def parse_archives(archives: DataFrame, whole: bool = True) -> DataFrame:
         ", ".join(f"{name} {names[kind]}" for name, kind in columns.items())))
 
 
-def _warc(record: DataFrame) -> Column:
-    """The WARC record of each row, but for its last line feed."""
+def _warc() -> Column:
+    """The WARC record of each row."""
     revisit = F.col("id") != F.col("first.id")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value.cast("string"), F.lit("\r\n"))
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
@@ -119,11 +118,21 @@ def _warc(record: DataFrame) -> Column:
             line("WARC-Refers-To", F.format_string("<urn:uuid:%s>", "first.id")),
             F.coalesce(line("Refers-To-Key", F.col("first.key")), F.lit("")))).otherwise(""),
         line("Content-Type", F.col("mime")), line("Content-Length", F.octet_length(block)), F.lit("\r\n"))
-    return F.concat(header.cast("binary"), block, F.lit("\r\n\r").cast("binary"))
+    return F.concat(header.cast("binary"), block, F.lit("\r\n\r\n").cast("binary"))
+
+
+def packed(record: bytes) -> bytes:
+    """The record as a gzip member of its own, without the zero byte at its end.
+
+    A member ends with its record's size, so the last byte is zero below 16 MiB;
+    a longer record is followed by an empty member, which ends so too.
+    """
+    member = gzip.compress(record, mtime=0)
+    return (member if member.endswith(b"\0") else member + NO_RECORD)[:-1]
 
 
 def convert_archives(archives: DataFrame, out: str) -> None:
-    """Write the records of ARC ``archives`` (path, content) as gzipped WARC files below ``out``.
+    """Write the records of ARC ``archives`` (path, content) as ``.warc.gz`` files below the new folder ``out``.
 
     ``path`` and ``content`` are as Spark's ``binaryFile`` source gives them,
     gzipped or not. Of records with equal payloads, that with the largest key
@@ -131,26 +140,37 @@ def convert_archives(archives: DataFrame, out: str) -> None:
     become revisits that refer to it; among equal keys the identifier decides.
     An empty archive has no records; one whose header lines or lengths don't
     hold stops the job, with the place of the fault.
-    """
-    first = parse_archives(archives, whole=False).groupBy("digest", "size").agg(F.max(F.struct("key", "id")).alias("first"))
-    records = parse_archives(archives).join(first, ["digest", "size"])
-    (records.select(_warc(records).cast("string").alias("value")).write.option("compression", "gzip")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(out))
 
+    Each record is a gzip member, so readers can start at any of them. Packed
+    records are dealt out by size: a file takes about as many bytes as
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` says.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([packed(r.as_py()) for r in batch.column(0)], pa.binary())], ["member"])
 
-def warc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """(header fields, block) of every record, by declared lengths."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        version, *lines = content[at:end].decode().split("\r\n")
-        fields = dict(x.split(": ", 1) for x in lines)
-        start = end + 4
-        end = start + int(fields["Content-Length"])
-        if not version.startswith("WARC/") or content[end:end + 4] != b"\r\n\r\n":
-            raise ValueError(f"no WARC record at byte {at}")
-        yield fields, content[start:end]
-        at = end + 4
+    first = parse_archives(archives, whole=False).groupBy("digest", "size").agg(F.max(F.struct("key", "id")).alias("first"))
+    records = parse_archives(archives).join(first, ["digest", "size"]).select(_warc().alias("record"))
+    members = map_batches(records, pack, T.StructType.fromDDL("member binary")).hint("rebalance")
+    # The text sink adds the zero byte that every member lacks.
+    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(out)
+    spark = archives.sparkSession
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for path, _, _ in list_files(spark, out):
+        if path.endswith(".txt"):
+            hadoop(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(hadoop(path), hadoop(path[:-4] + ".warc.gz"))
+
+
+def warc_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """(header fields, block) of every record, read one by one."""
+    while version := archive.readline():
+        lines = list(iter(lambda: archive.readline().rstrip(b"\r\n"), b""))
+        fields = dict(x.decode().split(": ", 1) for x in lines)
+        size = int(fields.get("Content-Length", -1))
+        block = archive.read(max(size, 0))
+        if not version.startswith(b"WARC/") or len(block) != size or archive.read(4) != b"\r\n\r\n":
+            raise ValueError(f"no WARC record where one begins with {version[:200]!r}")
+        yield fields, block
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -162,7 +182,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 rows = []
-                for fields, block in warc_records(unpacked(content.as_py())):
+                for fields, block in warc_records(opened(content.as_py())):
                     digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
                     payload = block.partition(b"\r\n\r\n")[2] if fields["WARC-Type"] == "response" else block
                     if fields["WARC-Type"] != "revisit" and sha1(payload) != digest:

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import io
+import zlib
 from base64 import b32encode
 
 import pytest
@@ -39,6 +41,22 @@ def test_round_trip(spark, tmp_path):
     want = [(k, len(p), digest(p), "response" if first.get(p, k) == k else "revisit", None if first.get(p, k) == k else first[p]) for k, p in pages[:-1]]
     want += [(8, 1, digest(b"8"), "revisit", 8), (None, 9, digest(b"192.0.2.9"), "resource", None)]
     assert sorted(map(str, map(tuple, warc.read_archives(spark, out).collect()))) == sorted(map(str, want))
+    kinds = []
+    for file in (tmp_path / "warc").glob("*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(31)
+            (fields, _), = warc.warc_records(io.BytesIO(member.decompress(rest)))
+            kinds.append(fields["WARC-Type"])
+            rest = member.unused_data
+    assert len(kinds) == len(want)
+
+
+def test_every_record_is_a_gzip_member_of_its_own():
+    for size in (0, 5, (1 << 24) - 1, 1 << 24, (1 << 24) + 5):
+        member = zlib.decompressobj(31)
+        assert len(member.decompress(warc.packed(b"x" * size) + b"\0")) == size
+        assert member.eof and member.unused_data in (b"", warc.NO_RECORD)
 
 
 def test_versions_name_their_fields():
