@@ -13,6 +13,7 @@ import base64
 import gzip
 import hashlib
 import io
+import math
 import uuid
 from collections.abc import Iterator
 from datetime import datetime
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.llm.texts import map_batches
+from riskloom.llm.texts import map_batches, staged
 from riskloom.session import list_files
 
 #: Header lines of version 1, until an archive's first record says what it has.
@@ -131,7 +132,7 @@ def packed(record: bytes) -> bytes:
     return (member if member.endswith(b"\0") else member + NO_RECORD)[:-1]
 
 
-def convert_archives(archives: DataFrame, out: str) -> None:
+def convert_archives(archives: DataFrame, out: str, file_bytes: int = 64 << 20) -> None:
     """Write the records of ARC ``archives`` (path, content) as ``.warc.gz`` files below the new folder ``out``.
 
     ``path`` and ``content`` are as Spark's ``binaryFile`` source gives them,
@@ -141,20 +142,30 @@ def convert_archives(archives: DataFrame, out: str) -> None:
     An empty archive has no records; one whose header lines or lengths don't
     hold stops the job, with the place of the fault.
 
-    Each record is a gzip member, so readers can start at any of them. Packed
-    records are dealt out by size: a file takes about as many bytes as
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` says.
+    Each record is a gzip member, so readers can start at any of them. The join
+    that finds equal payloads is dealt out by their size, and each of its tasks
+    writes one file, so a file holds about ``file_bytes`` of payloads. Where the
+    digests are few enough for Spark to broadcast them, payloads aren't shuffled,
+    and a file holds what a task read of the archives.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([packed(r.as_py()) for r in batch.column(0)], pa.binary())], ["member"])
 
-    first = parse_archives(archives, whole=False).groupBy("digest", "size").agg(F.max(F.struct("key", "id")).alias("first"))
-    records = parse_archives(archives).join(first, ["digest", "size"]).select(_warc().alias("record"))
-    members = map_batches(records, pack, T.StructType.fromDDL("member binary")).hint("rebalance")
-    # The text sink adds the zero byte that every member lacks.
-    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(out)
     spark = archives.sparkSession
+    first = staged(parse_archives(archives, whole=False).groupBy("digest", "size").agg(
+        F.max(F.struct("key", "id")).alias("first"), F.count(F.lit(1)).alias("records")), "payloads")
+    total = first.agg(F.sum(F.col("size") * F.col("records"))).first()[0] or 0
+    records = parse_archives(archives).join(first, ["digest", "size"]).select(_warc().alias("record"))
+    members = map_batches(records, pack, T.StructType.fromDDL("member binary")).select(F.col("member").cast("string"))
+    tasks = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(tasks)
+    spark.conf.set(tasks, str(max(int(before), math.ceil(total / file_bytes))))
+    try:
+        # The text sink adds the zero byte that every member lacks.
+        members.write.option("lineSep", "\0").text(out)
+    finally:
+        spark.conf.set(tasks, before)
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for path, _, _ in list_files(spark, out):
         if path.endswith(".txt"):

@@ -52,6 +52,22 @@ def test_round_trip(spark, tmp_path):
     assert len(kinds) == len(want)
 
 
+def test_files_are_limited_by_bytes(spark, tmp_path):
+    pages = [(i, b"%d " % i * 20_000) for i in range(40)]
+    archives = spark.createDataFrame([("a.arc", bytearray(_archive(1, [_page(*p) for p in pages])))], "path string, content binary")
+    out = tmp_path / "warc"
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        warc.convert_archives(archives, str(out), file_bytes=100_000)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len([*out.glob("*.warc.gz")]) > 8 and warc.read_archives(spark, str(out)).count() == 40
+
+
 def test_every_record_is_a_gzip_member_of_its_own():
     for size in (0, 5, (1 << 24) - 1, 1 << 24, (1 << 24) + 5):
         member = zlib.decompressobj(31)
