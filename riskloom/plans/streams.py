@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from riskloom.session import scratch_path
 from riskloom.sources import feeds as fd
-from riskloom.sources.tables import NUMERIC_COLUMNS
+from riskloom.sources.tables import NUMERIC_COLUMNS, table_path
 from riskloom.streaming import feeds as st
 
 
@@ -20,6 +20,15 @@ def _clean_schema() -> T.StructType:
         T.StructField("batch_id", T.IntegerType())])
 
 
+def _table_source(base_dir: str, name: str) -> str:
+    """A stream's path to a table, be it stored as one file or as a folder of files.
+
+    A stream takes a plain path for a folder; a pattern, here of one name, may match a file too.
+    """
+    folder, _, file = table_path(base_dir, name).rpartition("/")
+    return f"{folder}/{{{file}}}"
+
+
 def run_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file that has arrived, then return the clean table."""
@@ -40,7 +49,7 @@ def run_means(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str
 
 def stream_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The numeric feed ingested as a stream into the clean table and quarantine."""
-    return run_ingest(spark, base_dir, scratch_path(spark, "stream_ingest"), "session_numeric.parquet")
+    return run_ingest(spark, _table_source(base_dir, "session_numeric"), scratch_path(spark, "stream_ingest"))
 
 
 def stream_session_means(spark: SparkSession, base_dir: str) -> DataFrame:

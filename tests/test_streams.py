@@ -34,6 +34,18 @@ def _split_by_export_day(src_table: str, out_dir: str) -> list[str]:
     return paths
 
 
+def _stored_as_folder(data_dir: str) -> str:
+    """A data folder whose numeric feed is a folder with one file for each export day."""
+    base = tempfile.mkdtemp(prefix="stream-folder-")
+    os.mkdir(os.path.join(base, "session_numeric.parquet"))
+    _split_by_export_day(os.path.join(data_dir, "session_numeric.parquet"), os.path.join(base, "session_numeric.parquet"))
+    return base
+
+
+def test_ingest_reads_a_table_of_many_files(spark, small_dir):
+    assert_same(streams.stream_feed_ingest(spark, _stored_as_folder(small_dir)), duck(small_dir), ingest.LOAD_NUMERIC_FEED_SQL)
+
+
 def test_restart_neither_loses_nor_doubles(spark, odd_dir):
     staging = tempfile.mkdtemp(prefix="stream-stage-")
     files = _split_by_export_day(os.path.join(odd_dir, "session_numeric.parquet"), staging)
