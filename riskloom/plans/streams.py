@@ -54,4 +54,4 @@ def stream_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_session_means(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-session-day numeric means maintained from the numeric feed read as a stream."""
-    return run_means(spark, base_dir, scratch_path(spark, "stream_means"), "session_numeric.parquet")
+    return run_means(spark, _table_source(base_dir, "session_numeric"), scratch_path(spark, "stream_means"))

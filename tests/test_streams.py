@@ -46,6 +46,10 @@ def test_ingest_reads_a_table_of_many_files(spark, small_dir):
     assert_same(streams.stream_feed_ingest(spark, _stored_as_folder(small_dir)), duck(small_dir), ingest.LOAD_NUMERIC_FEED_SQL)
 
 
+def test_means_read_a_table_of_many_files(spark, small_dir):
+    assert_same(streams.stream_session_means(spark, _stored_as_folder(small_dir)), duck(small_dir), sessions.SESSION_NUMERIC_MEANS_SQL)
+
+
 def test_restart_neither_loses_nor_doubles(spark, odd_dir):
     staging = tempfile.mkdtemp(prefix="stream-stage-")
     files = _split_by_export_day(os.path.join(odd_dir, "session_numeric.parquet"), staging)
