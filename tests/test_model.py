@@ -246,3 +246,11 @@ def test_explained_clusters_compare_flagged_values_with_all(spark):
                      (1, "cat_feat2", "x"): (1, 1.0, 3, 0.5, 2.0)}
     assert cl.explain_clusters(scored.where("NOT selected"), ["cat_feat1"]).count() == 0
     assert cl.explain_clusters(scored.where("false"), ["cat_feat1"]).count() == 0
+
+
+def test_kmeans_settles_without_a_plan_for_each_step(spark, monkeypatch):
+    steps, means = [], cl._means
+    monkeypatch.setattr(cl, "_means", lambda *args: steps.append(1) or means(*args))
+    points = spark.range(3000).select(F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    centers, sizes = cl.fit_kmeans(points, 12, 42)
+    assert len(centers) == 12 and sum(sizes) == 3000 and len(steps) <= 3
