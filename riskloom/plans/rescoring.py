@@ -38,7 +38,7 @@ def score_on_time(store: Rollups, model: DetectorModel, path: str) -> None:
 def late_rows(store: Rollups) -> DataFrame:
     """(sessionid, day, late_rows) of the session-days that late rows of either feed belong to."""
     return (store.numeric.where(is_late()).select(*GROUP, "n_rows")
-            .unionAll(store.categories.where(is_late() & (F.col("v") == 0)).select(*GROUP, "n"))
+            .unionAll(store.categories.where(is_late()).select(*GROUP, F.lit(1).cast("bigint")))
             .groupBy(*GROUP).agg(F.sum("n_rows").alias("late_rows")))
 
 

@@ -69,6 +69,11 @@ def test_labels_are_all_that_a_training_join_shuffles(spark, feeds, store):
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def test_rows_are_shuffled_once_for_their_modes(store):
+    plan = ru.merged_modes(store.categories)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")  # split after the shuffle
+
+
 def test_exports_arrive_one_by_one_and_again(spark, feeds, store, tmp_path):
     later = Rollups(spark, str(tmp_path / "store"))
     cut = F.col("export_date") <= dt.date(2025, 10, 27)
