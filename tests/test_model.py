@@ -145,6 +145,17 @@ def test_silhouette_matches_brute_force(spark):
     assert [tuple(r) for r in got] == [("all", 22, 0.0), ("cluster", 22, pytest.approx(float(np.mean(s)), abs=1e-9))]
 
 
+def test_silhouette_blocks_are_tasks_of_their_own(spark):
+    rng = np.random.default_rng(6)
+    df = spark.createDataFrame([(f"p{i}", rng.normal(size=3).tolist(), i % 3, i % 5) for i in range(70)],
+                               "key string, z array<double>, c int, d int").cache()
+    whole, parts = (cl.silhouettes(df, ["c", "d"], "z", block_rows=n) for n in (100, 2))
+    # 35 blocks against 3 stretches: partitions that Spark won't put together because their rows are few.
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 105), REPARTITION_BY_NUM") == 2
+    assert [r.silhouette for r in parts.collect()] == pytest.approx([r.silhouette for r in whole.collect()], abs=1e-12)
+
+
 def test_epochs_equal_a_plain_loop_however_the_rows_are_spread(spark):
     rng = np.random.default_rng(1)
     cfg = enc.EncoderConfig(hidden=6, projection=4, batch_size=8, shard_batches=1, group_shards=2, epochs_at_once=3)
