@@ -13,6 +13,7 @@ from riskloom.operators import rollups as ru
 from riskloom.operators import sessions as ses
 from riskloom.operators.risk import RiskLookup
 from riskloom.plans import rescoring
+from riskloom.plans.detector import scored_values
 from riskloom.plans.rollups import Rollups
 from riskloom.sources.model_store import DetectorModel
 from riskloom.sources.tables import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, Tables
@@ -86,6 +87,20 @@ def test_exports_arrive_one_by_one_and_again(spark, feeds, store, tmp_path):
     assert spark_rows(later.days(*everything)) == spark_rows(store.days(*everything))
 
 
+def test_scored_values_need_no_join(store):
+    cfg = enc.EncoderConfig(hidden=8, projection=4)
+    spec = ft.feature_spec(["cat_feat1", "cat_feat2"])
+    # A made-up model with one cluster that selects everything.
+    model = DetectorModel(spec, [0.0] * len(spec), [50.0] * len(spec), enc.init_weights(len(spec), cfg), [[0.0] * 4], [1], [1], [0],
+                          [1.0], [True], 1e9, [tuple(r.values()) for r in RATES], cfg)
+    days = store.days(FIRST, LAST).where("has_categories")
+    found = scored_values(days, model)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    assert spark_rows(found.select(CATEGORICAL_COLUMNS)) == spark_rows(days.select(CATEGORICAL_COLUMNS)) != []
+    assert found.where("selected AND cluster = 0").count() == days.count()
+
+
 def test_only_late_session_days_are_scored_again(spark, store, tmp_path):
     rng = np.random.default_rng(2)
     cfg = enc.EncoderConfig(hidden=8, projection=4)
