@@ -14,7 +14,7 @@ from riskloom.operators import sessions as ses
 from riskloom.operators.risk import RiskLookup
 from riskloom.plans import rescoring
 from riskloom.plans.detector import scored_values
-from riskloom.plans.rollups import Rollups
+from riskloom.plans.rollups import BUCKET_BYTES, Rollups
 from riskloom.sources.model_store import DetectorModel
 from riskloom.sources.tables import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, Tables
 from tests.conftest import spark_rows
@@ -87,6 +87,10 @@ def test_exports_arrive_one_by_one_and_again(spark, feeds, store, tmp_path):
     assert spark_rows(later.days(*everything)) == spark_rows(store.days(*everything))
 
 
+def test_a_month_of_a_bucket_is_no_burden_for_one_task():
+    assert 31 * BUCKET_BYTES <= 32 << 20
+
+
 def test_scored_values_need_no_join(store):
     cfg = enc.EncoderConfig(hidden=8, projection=4)
     spec = ft.feature_spec(["cat_feat1", "cat_feat2"])
