@@ -75,6 +75,11 @@ def test_rows_are_shuffled_once_for_their_modes(store):
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")  # split after the shuffle
 
 
+def test_rows_to_be_split_keep_their_partitions(store):
+    plan = ru.merged_modes(store.categories)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan  # Spark puts others together by their size before the split
+
+
 def test_exports_arrive_one_by_one_and_again(spark, feeds, store, tmp_path):
     later = Rollups(spark, str(tmp_path / "store"))
     cut = F.col("export_date") <= dt.date(2025, 10, 27)
