@@ -26,13 +26,18 @@ def is_late():
     return F.coalesce(F.col("export_date") > F.col("day"), F.lit(False))
 
 
-def _score(numeric: DataFrame, categories: DataFrame, model: DetectorModel, path: str, run: int) -> None:
-    score_frame(scoring_features(ru.merged_days(numeric, categories), model), model).write.parquet(f"{path}/run={run}")
+def _score(days: DataFrame, model: DetectorModel, path: str, run: int) -> None:
+    score_frame(scoring_features(days, model), model).write.parquet(f"{path}/run={run}")
 
 
 def score_on_time(store: Rollups, model: DetectorModel, path: str) -> None:
-    """Score every session-day as if no late row had arrived, as the first run in ``path``."""
-    _score(store.numeric.where(~is_late()), store.categories.where(~is_late()), model, path, 0)
+    """Score every session-day as if no late row had arrived, as the first run in ``path``.
+
+    Session-days without late rows are read as the store has merged them; only the others are merged anew.
+    """
+    changed = late_rows(store)
+    on_time = ru.merged_days(*(parts.where(~is_late()).join(changed, GROUP, "left_semi") for parts in (store.numeric, store.categories)))
+    _score(store.days().join(changed, GROUP, "left_anti").unionByName(on_time), model, path, 0)
 
 
 def late_rows(store: Rollups) -> DataFrame:
@@ -50,7 +55,7 @@ def rescore_late(store: Rollups, model: DetectorModel, path: str, run: int = 1)
     without any numeric row have none.
     """
     changed = late_rows(store)
-    _score(store.numeric.join(changed, GROUP, "left_semi"), store.categories.join(changed, GROUP, "left_semi"), model, path, run)
+    _score(store.days().join(changed, GROUP, "left_semi"), model, path, run)
     scores = store.spark.read.schema(SCORES).parquet(path)
     first = scores.where(F.col("run") < run).groupBy("key").agg(F.max_by("selected", "run").alias("first_selected"))
     return scores.where(F.col("run") == run).join(changed, GROUP).join(first, "key", "left").select(

@@ -156,6 +156,12 @@ def test_silhouette_blocks_are_tasks_of_their_own(spark):
     assert [r.silhouette for r in parts.collect()] == pytest.approx([r.silhouette for r in whole.collect()], abs=1e-12)
 
 
+def test_few_shards_are_trained_by_one_task(spark):
+    cfg = enc.EncoderConfig(batch_size=8, shard_batches=1)
+    df = spark.createDataFrame([(str(i), [1.0], i % 2) for i in range(40)], "key string, features array<double>, tag int")
+    assert [enc.shard_rows(df, n, cfg).rdd.getNumPartitions() for n in (8, 24, 32)] == [1, 1, 4]
+
+
 def test_epochs_equal_a_plain_loop_however_the_rows_are_spread(spark):
     rng = np.random.default_rng(1)
     cfg = enc.EncoderConfig(hidden=6, projection=4, batch_size=8, shard_batches=1, group_shards=2, epochs_at_once=3)

@@ -110,7 +110,9 @@ def test_scored_values_need_no_join(store):
     assert found.where("selected AND cluster = 0").count() == days.count()
 
 
-def test_only_late_session_days_are_scored_again(spark, store, tmp_path):
+def test_only_late_session_days_are_scored_again(spark, store, tmp_path, monkeypatch):
+    merged, merge = [], ru.merged_days
+    monkeypatch.setattr(ru, "merged_days", lambda numeric, categories: merged.append(numeric) or merge(numeric, categories))
     rng = np.random.default_rng(2)
     cfg = enc.EncoderConfig(hidden=8, projection=4)
     spec = ft.feature_spec(["cat_feat1", "cat_feat2"])
@@ -129,3 +131,4 @@ def test_only_late_session_days_are_scored_again(spark, store, tmp_path):
     assert all(r.first_selected == first.get(k, False) for k, r in changed.items())
     assert 0 < len(changed) < len(now) and len(spark.read.parquet(f"{path}/run=1").collect()) == len(changed)
     assert len({r.selected for r in changed.values()}) == 2
+    assert {(r.sessionid, r.day) for parts in merged for r in parts.collect()} <= {(r.sessionid, r.day) for r in changed.values()}
