@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.functions import with_vector
 from riskloom.operators import encoder as enc
 from riskloom.operators import features as ft
 from riskloom.operators import rollups as ru
@@ -46,6 +47,22 @@ def test_days_equal_the_raw_rows(feeds, store):
     assert spark_rows(store.modes("2025-10-20").select(modes.columns)) == spark_rows(modes.where("day = '2025-10-20'"))
 
 
+def test_vectors_are_parsed_as_by_a_cast_of_each_part(spark):
+    # Made-up vectors, most of them damaged.
+    texts = ["", None, "1 2", "1  2", " 1", "1 ", "1d 0x1p3 4", "1e400 -1e400 1e-400", "inf nan NaN 5", "+1 .5 5. -.5e-3 1E5 00.1 1e 1e+ +-1 . e5 - 1.2.3",
+             "1\t2 3", "0.1 0.30000000000000004 123456789012345678901234567890", " ".join("9" * 12), " ".join("9" * 13)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, packed string").repartition(2)
+    for some in (rows, rows.where("packed = '1 2'")):  # beside others or alone
+        found = with_vector(some.withColumn("b", ru.parsed_vector("packed", 12)), "packed", "a", 12).select(
+            "i", F.array(*[F.get("a", i) for i in range(12)]).alias("a"), F.array(*[F.get("b", i) for i in range(12)]).alias("b")).collect()
+        assert found and all(r.a == r.b for r in found)
+
+
+def test_numeric_parts_cast_no_part_of_a_vector(feeds):
+    plan = ru.numeric_parts(feeds.numeric)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "try_cast" not in plan
+
+
 def test_training_and_scoring_rows_equal_the_raw_rows(feeds, store):
     lookup = RiskLookup(RATES)
     raw = ft.training_set(feeds.tags, feeds.numeric, feeds.categorical, lookup, FIRST, LAST)
