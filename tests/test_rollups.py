@@ -63,6 +63,23 @@ def test_numeric_parts_cast_no_part_of_a_vector(feeds):
     assert plan.count("ArrowEvalPython") == 1 and "try_cast" not in plan
 
 
+def test_numeric_rows_are_added_up_where_they_are_read(feeds):
+    assert "Exchange" not in ru.numeric_parts(feeds.numeric)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_feed_is_shuffled_once_to_merge_its_days(store):
+    plan = ru.merged_days(store.numeric, store.categories, store.buckets)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+
+
+def test_parts_of_one_export_add_up(feeds):
+    # Rows of a session-day that are read by several tasks give several parts.
+    found = ru.merged_days(ru.numeric_parts(feeds.numeric.repartition(5)), ru.category_parts(feeds.categorical))
+    raw = ses.day_profile(ses.numeric_means(feeds.numeric), ses.category_modes(feeds.categorical))
+    columns = ["sessionid", "day", "n_rows", *NUMERIC_COLUMNS, "vec", *CATEGORICAL_COLUMNS]
+    assert spark_rows(found.select(columns)) == spark_rows(raw.select(columns)) != []
+
+
 def test_training_and_scoring_rows_equal_the_raw_rows(feeds, store):
     lookup = RiskLookup(RATES)
     raw = ft.training_set(feeds.tags, feeds.numeric, feeds.categorical, lookup, FIRST, LAST)
