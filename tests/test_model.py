@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,16 @@ def test_gradients_match_finite_differences():
         assert g[i] == pytest.approx((lu - ld) / (2 * eps), rel=1e-4, abs=1e-7)
 
 
+def test_batch_loss_reuses_its_matrices_of_pairs():
+    rng, n = np.random.default_rng(5), 600
+    z, y = rng.uniform(size=(n, 4)), rng.integers(0, 2, n)
+    tracemalloc.start()
+    enc.batch_loss(z, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 4 * n * n * 8
+
+
 def test_zero_vector_is_safe():
     loss, dz = enc.batch_loss(np.zeros((3, 2)), np.array([0, 1, 1]), 0.2)
     assert math.isfinite(loss) and np.all(np.isfinite(dz))
